@@ -40,6 +40,11 @@ def statement(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_raw(dep).strip().rstrip(';')}\n)" for dep in order)
+    lines = [line for line in body.splitlines() if not line.startswith("-- uses:")]
+    body = "\n".join(lines).strip()
+    if body[:5].upper() == "WITH ":
+        # The query has common table expressions of its own: extend the list.
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
