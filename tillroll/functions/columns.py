@@ -54,9 +54,9 @@ def parse_iso_date(c: ColumnOrName) -> Column:
     layouts and text with a time part all give NULL instead of failing.
     """
     text = _col(c)
-    return F.when(
-        text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    # Once the layout is fixed by the pattern, a plain cast parses it; the
+    # cast gives NULL for days that do not exist.
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def utc_date(c: ColumnOrName) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -275,9 +276,11 @@ def noop_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
         landing.parse_landing_lines(feeds.read_sale_csv_lines(spark, raw_root))
     )
     products = cleaning.clean_products(feeds.read_product_feed(spark, raw_root))
-    latest = dedupe.latest_versions(bronze_sales)
-    history = sales.customer_products(latest)
-    per_store = sales.store_products(latest)
+    # Intermediates that several steps read are cached (not written), so each
+    # is computed once; a lost cached block is recomputed from its lineage.
+    latest = dedupe.latest_versions(bronze_sales).persist(StorageLevel.MEMORY_AND_DISK)
+    history = sales.customer_products(latest).persist(StorageLevel.MEMORY_AND_DISK)
+    per_store = sales.store_products(latest).persist(StorageLevel.MEMORY_AND_DISK)
     steps = {
         "categories": cleaning.clean_categories(feeds.read_category_feed(spark, raw_root)),
         "customers": cleaning.clean_customers(feeds.read_customer_feed(spark, raw_root)),
@@ -290,6 +293,8 @@ def noop_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
         "recommendations": recommend.recommend(history, per_store, products),
     }
     counts = [(name, df.count()) for name, df in steps.items()]
+    for cached in (per_store, history, latest):
+        cached.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 

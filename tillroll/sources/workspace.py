@@ -47,10 +47,15 @@ def run_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and cut its lineage.
+    """Compute ``df`` once into a Parquet table in shared storage and return
+    a reader of it, cutting the lineage.
 
-    Later plans read the stored rows (keeping their partitioning) instead of
-    recomputing them, and a lost executor costs a re-read, not a recompute.
+    Later plans read the stored rows (with column pruning and filter
+    pushdown) instead of recomputing them, and a lost executor costs a
+    re-read, not a recompute. Unlike an RDD checkpoint, the rows are
+    computed only once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
