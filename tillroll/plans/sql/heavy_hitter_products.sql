@@ -1,0 +1,6 @@
+-- uses: bronze_sales, latest_sales
+SELECT store_id, product_id, est_lines FROM (
+  SELECT store_id, product_id, count(*) AS est_lines,
+         sum(count(*)) OVER (PARTITION BY store_id) AS n
+  FROM latest_sales GROUP BY store_id, product_id)
+WHERE est_lines >= 0.01 * n
