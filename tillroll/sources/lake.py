@@ -154,7 +154,11 @@ def overwrite_partitioned(
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for; all other
-    partitions stay untouched."""
+    partitions stay untouched.
+
+    A dynamic overwrite commits partition folders without a table-level
+    ``_SUCCESS`` marker, so one is written after the commit: the table is
+    complete again once this returns."""
     (
         df.hint("rebalance", *keys)
         .write.mode("overwrite")
@@ -162,6 +166,7 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
         .partitionBy(*keys)
         .parquet(path)
     )
+    _touch(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS}")
 
 
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
