@@ -340,3 +340,33 @@ def landing_files_job(spark: SparkSession, landing_path: str) -> DataFrame:
     lk = _fresh_lake(spark)
     ingest_sales_landing(spark, lk, landing_path=landing_path)
     return lk.read(spark, "sales")
+
+
+# ------------------------------------------------- backfills
+
+
+def backfill_processing_dates(
+    spark: SparkSession, raw_root: str, lk: Lake, first: str, last: str
+) -> None:
+    """Re-ingest the feed's lines processed between ``first`` and ``last``
+    (inclusive) and replace exactly the bronze partitions of those dates;
+    every other partition stays as it is."""
+    typed = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root))
+    in_range = typed.where(
+        F.col("processing_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    )
+    lake.overwrite_partitions(in_range, lk.path("sales"), SALES_PARTITIONS)
+
+
+def processing_date_counts(spark: SparkSession, lk: Lake) -> DataFrame:
+    return lk.read(spark, "sales").groupBy("processing_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def backfill_after_double_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Bronze sales holding the feed twice (two batches), then March 2024
+    re-ingested: rows per processing date read back from storage."""
+    lk = _fresh_lake(spark)
+    ingest_sales_feed(spark, raw_root, lk, batch_id="sale_feed-1")
+    ingest_sales_feed(spark, raw_root, lk, batch_id="sale_feed-2")
+    backfill_processing_dates(spark, raw_root, lk, "2024-03-01", "2024-03-31")
+    return processing_date_counts(spark, lk)
