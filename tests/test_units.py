@@ -133,3 +133,28 @@ def test_approx_distinct_within_bound(spark):
     df = spark.createDataFrame(rows, "store_id string, product_id string, customer_id string")
     got = {r[1]: r[2] for r in sketches.approx_distinct_customers(df).collect()}
     assert abs(got["P"] - 900) <= 45 and got["Q"] == 0
+
+
+def test_minhash_pairs_are_exact_and_find_close_pairs(spark):
+    from tillroll.operators import similarity
+
+    # Made-up buyer sets: p0..p9 share most buyers in pairs, q-products are unrelated.
+    rows = []
+    for i in range(10):
+        base = set(range(i * 100, i * 100 + 40))
+        for b in base:
+            rows.append(("S", f"c{b}", f"p{i}"))
+        for b in list(base)[:30] + [5000 + i]:
+            rows.append(("S", f"c{b}", f"p{i}x"))
+    for i in range(20):
+        rows.append(("S", f"c{9000 + i}", f"q{i}"))
+    df = spark.createDataFrame(rows, "store_id string, customer_id string, product_id string")
+    got = {(r[0], r[1]): r[2] for r in similarity.approx_similar_products(df).collect()}
+    sets: dict = {}
+    for _, c, p in rows:
+        sets.setdefault(p, set()).add(c)
+    close = [(f"p{i}", f"p{i}x") for i in range(10)]
+    assert sum(1 for k in close if k in got) >= 9
+    for (a, b), est in got.items():
+        true = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert true >= 0.2 and abs(est - true) <= 0.1
