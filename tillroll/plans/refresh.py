@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,23 +103,22 @@ class ControlTotals:
     net_price_sum: float | None = None
 
 
-def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach control totals that Spark computes during the write itself."""
-    obs = Observation(name)
-    return (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("net_price").alias("net_price_sum")),
-        obs,
-    )
+def control_totals(staged: DataFrame) -> tuple[int, float | None]:
+    """Row count and net-price sum of a staged batch (one small aggregate
+    that reads a single column)."""
+    row = staged.agg(F.count(F.lit(1)), F.sum("net_price")).first()
+    return int(row[0]), row[1]
 
 
 def append_sales_batch(typed: DataFrame, lk: Lake, batch_id: str) -> ControlTotals:
-    """Append one typed sales batch to bronze sales, once, with totals."""
-    watched, obs = observed(typed, f"sales-{batch_id}")
-    appended = lake.append_batch(watched, lk.path("sales"), batch_id, SALES_PARTITIONS)
+    """Append one typed sales batch to bronze sales, once, with totals taken
+    from the staged batch before it is published."""
+    appended, totals = lake.append_batch(
+        typed, lk.path("sales"), batch_id, SALES_PARTITIONS, on_staged=control_totals
+    )
     if not appended:
         return ControlTotals(batch_id, False)
-    totals = obs.get
-    return ControlTotals(batch_id, True, totals.get("rows"), totals.get("net_price_sum"))
+    return ControlTotals(batch_id, True, totals[0], totals[1])
 
 
 # ---------------------------------------------------------------- bronze steps

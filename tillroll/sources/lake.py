@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -241,15 +241,18 @@ def append_batch(
     batch_id: str,
     keys: Sequence[str],
     staging_root: str | None = None,
-) -> bool:
+    on_staged: Callable[[DataFrame], object] | None = None,
+) -> tuple[bool, object]:
     """Append ``df`` to the table at ``path`` once for ``batch_id``.
 
-    Returns False when the batch was already recorded (nothing is written).
-    Safe to call again after a failure at any point.
+    Returns ``(appended, summary)``: ``appended`` is False when the batch was
+    already recorded (nothing is written); ``summary`` is what ``on_staged``
+    returns for the staged batch, read before it is published. Safe to call
+    again after a failure at any point.
     """
     spark = df.sparkSession
     if batch_recorded(spark, path, batch_id):
-        return False
+        return False, None
     staging = f"{(staging_root or path + '/_staging').rstrip('/')}/{batch_id}"
     if not is_complete(spark, staging):
         # An interrupted staging write of our own: start it again.
@@ -260,12 +263,14 @@ def append_batch(
             .partitionBy(*keys)
             .parquet(staging)
         )
+    summary = on_staged(read_table(spark, staging, df.schema)) if on_staged else None
     _mkdirs(spark, path)
+    _delete_own(spark, f"{path.rstrip('/')}/{SUCCESS}")
     _move_tree(spark, staging, path)
     _touch(spark, f"{path.rstrip('/')}/{LEDGER}/{batch_id}", batch_id)
     _touch(spark, f"{path.rstrip('/')}/{SUCCESS}")
     _delete_own(spark, staging)
-    return True
+    return True, summary
 
 
 def new_run_folder(base: str, prefix: str) -> str:
