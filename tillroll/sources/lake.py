@@ -216,8 +216,10 @@ def recorded_batches(spark: SparkSession, path: str) -> list[str]:
 
 
 def _move_tree(spark: SparkSession, source: str, target: str) -> None:
-    """Move every data file under ``source`` to the same relative place under
-    ``target``. A file already moved is skipped, so the move can be resumed."""
+    """Move everything under ``source`` to the same relative place under
+    ``target``. A folder missing from the target moves in one rename; only
+    folders that exist on both sides are descended into. Anything already
+    moved is skipped, so the move can be resumed after a failure."""
     fs, src = _fs_and_path(spark, source)
     if not fs.exists(src):
         return
@@ -226,13 +228,11 @@ def _move_tree(spark: SparkSession, source: str, target: str) -> None:
         name = str(status.getPath().getName())
         if name.startswith(("_", ".")):
             continue
-        child_src = f"{source}/{name}"
-        child_dst = f"{target}/{name}"
-        if status.isDirectory():
-            _mkdirs(spark, child_dst)
-            _move_tree(spark, child_src, child_dst)
-        else:
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(child_dst))
+        child_dst = jvm.org.apache.hadoop.fs.Path(f"{target}/{name}")
+        if not fs.exists(child_dst):
+            fs.rename(status.getPath(), child_dst)
+        elif status.isDirectory():
+            _move_tree(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def append_batch(
