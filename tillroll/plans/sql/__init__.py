@@ -24,22 +24,40 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def _dependencies(name: str, seen: list[str]) -> None:
+def _dependencies(name: str, seen: list[str], swap: dict[str, str]) -> None:
     for dep in _uses(_raw(name)):
+        if dep in swap:
+            # The replacement keeps the swapped name, with its own inputs.
+            for inner in _uses(_raw(swap[dep])):
+                if inner not in seen:
+                    _dependencies(inner, seen, {})
+                    seen.append(inner)
         if dep not in seen:
-            _dependencies(dep, seen)
+            if dep not in swap:
+                _dependencies(dep, seen, swap)
             seen.append(dep)
 
 
+def _body(name: str, swap: dict[str, str]) -> str:
+    return _raw(swap.get(name, name)).strip().rstrip(";")
+
+
+def statement(name: str, swap: dict[str, str] | None = None) -> str:
+    """The standalone DuckDB query for ``name``. ``swap`` replaces the body
+    of a shared statement by another one under the same name, for example
+    latest sales over more than one source."""
+    return _statement(name, tuple(sorted((swap or {}).items())))
+
+
 @cache
-def statement(name: str) -> str:
-    """The standalone DuckDB query for ``name``."""
+def _statement(name: str, swap_items: tuple) -> str:
+    swap = dict(swap_items)
     order: list[str] = []
-    _dependencies(name, order)
+    _dependencies(name, order, swap)
     body = _raw(name).strip().rstrip(";")
     if not order:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{_raw(dep).strip().rstrip(';')}\n)" for dep in order)
+    ctes = ",\n".join(f"{dep} AS (\n{_body(dep, swap)}\n)" for dep in order)
     lines = [line for line in body.splitlines() if not line.startswith("-- uses:")]
     body = "\n".join(lines).strip()
     if body[:5].upper() == "WITH ":
