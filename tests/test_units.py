@@ -158,3 +158,49 @@ def test_minhash_pairs_are_exact_and_find_close_pairs(spark):
     for (a, b), est in got.items():
         true = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert true >= 0.2 and abs(est - true) <= 0.1
+
+
+def test_dedupe_order_and_ties(spark):
+    import datetime as dt
+
+    from tillroll.operators import dedupe
+
+    d = dt.date
+    rows = [
+        # Processing date wins over purchase date.
+        ("S", "C1", None, None, "V1", "P1", 1.0, 0.0, 1.0, 1.0, d(2024, 1, 2), d(2024, 1, 3)),
+        ("S", "C1", None, None, "V1", "P1", 1.0, 0.0, 1.0, 2.0, d(2024, 1, 5), d(2024, 1, 2)),
+        # Same dates: the larger quantity wins; a NULL date loses.
+        ("S", "C1", None, None, "V2", "P1", 1.0, 0.0, 1.0, 3.0, d(2024, 1, 2), d(2024, 1, 3)),
+        ("S", "C1", None, None, "V2", "P1", 1.0, 0.0, 1.0, 4.0, d(2024, 1, 2), d(2024, 1, 3)),
+        ("S", "C1", None, None, "V2", "P1", 9.0, 0.0, 9.0, 9.0, d(2024, 1, 2), None),
+        # Full tie apart from the customer: the smaller id wins, NULL loses.
+        ("S", None, None, None, "V3", "P1", 1.0, 0.0, 1.0, 1.0, None, None),
+        ("S", "C9", None, None, "V3", "P1", 1.0, 0.0, 1.0, 1.0, None, None),
+        ("S", "C2", None, None, "V3", "P1", 1.0, 0.0, 1.0, 1.0, None, None),
+        # NULL key parts group together; exact copies collapse to one row.
+        ("S", "C1", None, None, None, None, 1.0, 0.0, 1.0, 1.0, None, None),
+        ("S", "C1", None, None, None, None, 1.0, 0.0, 1.0, 1.0, None, None),
+    ]
+    df = spark.createDataFrame(rows, SALE_SCHEMA)
+    got = {(r.sale_id, r.product_id): r for r in dedupe.latest_versions(df).collect()}
+    assert len(got) == 4
+    assert got[("V1", "P1")].quantity_kg == 1.0
+    assert got[("V2", "P1")].quantity_kg == 4.0
+    assert got[("V3", "P1")].customer_id == "C2"
+    by_aggregate = sorted(dedupe.latest_versions_by_aggregate(df).collect(), key=str)
+    assert by_aggregate == sorted(dedupe.latest_versions(df).collect(), key=str)
+    assert sorted(dedupe.latest_versions(dedupe.latest_versions(df)).collect(), key=str) == by_aggregate
+
+
+def test_capped_write_spreads_hot_store(spark, scratch):
+    from tillroll.sources import lake
+
+    rows = [("001", str(i)) for i in range(9500)] + [("002", str(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "store_id string, sale_id string")
+    path = f"{scratch}/capped"
+    lake.write_capped(df, path, ["store_id"], 1000)
+    written = lake.read_table(spark, path, df.schema)
+    stats = {r.store_id: r for r in skew.file_statistics(written, "store_id").collect()}
+    assert stats["001"].rows == 9500 and stats["001"].max_file_rows <= 1000 and stats["001"].files >= 10
+    assert stats["002"].rows == 500 and stats["002"].files == 1
