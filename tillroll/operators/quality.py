@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import line_value, month_start, ratio
+from tillroll.functions.columns import line_value, month_start
 from tillroll.sources.feeds import SALE_COLUMNS, SALE_KEY, SALE_NUMBER_COLUMNS
 
 PRICE_TOLERANCE = 0.005
@@ -204,5 +204,4 @@ __all__ = [
     "store_quality",
     "uncatalogued_products",
     "with_reasons",
-    "ratio",
 ]
