@@ -204,3 +204,18 @@ def test_capped_write_spreads_hot_store(spark, scratch):
     stats = {r.store_id: r for r in skew.file_statistics(written, "store_id").collect()}
     assert stats["001"].rows == 9500 and stats["001"].max_file_rows <= 1000 and stats["001"].files >= 10
     assert stats["002"].rows == 500 and stats["002"].files == 1
+
+
+def test_single_refresh_step_reads_only_finished_tables(spark, small, scratch):
+    import pytest
+
+    from tillroll.plans import refresh
+
+    lake_root = f"{scratch}/lake"
+    refresh.run_layered_refresh(spark, small, lake_root, steps=["products"])
+    lk = refresh.Lake(lake_root)
+    assert lk.read(spark, "products").count() > 0
+    with pytest.raises(FileNotFoundError):
+        refresh.refresh_customer_products(spark, lk)
+    with pytest.raises(ValueError):
+        refresh.run_layered_refresh(spark, small, lake_root, steps=["nope"])

@@ -11,6 +11,7 @@ to time them; later steps take earlier results directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -84,9 +85,13 @@ class Lake:
         return lake.table_path(self.root, LAYER[table], table)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Read a layered table; a table whose last write did not finish is
+        never read (gold: the newest complete generation)."""
         schema = SCHEMAS.get(table)
         if LAYER[table] == GOLD:
             return lake.read_newest_generation(spark, self.path(table), schema)
+        if not lake.is_complete(spark, self.path(table)):
+            raise FileNotFoundError(f"{self.path(table)} is missing or was not written completely")
         df = lake.read_table(spark, self.path(table), schema)
         if schema is not None:
             df = df.select(*schema.fieldNames())
@@ -205,6 +210,9 @@ class RefreshReport:
     totals: list[ControlTotals] = field(default_factory=list)
 
 
+STEPS = [name for name, _ in TABLES]
+
+
 def run_layered_refresh(
     spark: SparkSession,
     raw_root: str,
@@ -212,24 +220,39 @@ def run_layered_refresh(
     landing_path: str | None = None,
     landing_lines: DataFrame | None = None,
     stamp: str | None = None,
+    steps: Sequence[str] | None = None,
 ) -> RefreshReport:
-    """Run every step in dependency order, each reading what earlier steps
-    wrote. Sales batches already recorded in bronze are not appended again,
-    so the whole chain can be rerun after a stop at any point."""
+    """Run the chosen steps (all by default) in dependency order, each
+    reading what earlier steps wrote. Sales batches already recorded in
+    bronze are not appended again, so the chain can be rerun after a stop at
+    any point."""
+    unknown = set(steps or []) - set(STEPS)
+    if unknown:
+        raise ValueError(f"unknown steps: {sorted(unknown)}")
+    chosen = set(steps or STEPS)
     lk = Lake(lake_root)
     stamp = stamp or lake.generation_stamp()
     report = RefreshReport(lake_root)
-    ingest_categories(spark, raw_root, lk)
-    ingest_customers(spark, raw_root, lk)
-    ingest_products(spark, raw_root, lk)
-    report.totals.append(ingest_sales_feed(spark, raw_root, lk))
-    if landing_path is not None or landing_lines is not None:
-        report.totals.append(ingest_sales_landing(spark, lk, landing_path, landing_lines))
-    refresh_latest_sales(spark, lk)
-    refresh_customer_products(spark, lk)
-    refresh_store_products(spark, lk)
-    refresh_product_metrics(spark, lk, stamp)
-    refresh_recommendations(spark, lk, stamp)
+    if "categories" in chosen:
+        ingest_categories(spark, raw_root, lk)
+    if "customers" in chosen:
+        ingest_customers(spark, raw_root, lk)
+    if "products" in chosen:
+        ingest_products(spark, raw_root, lk)
+    if "sales" in chosen:
+        report.totals.append(ingest_sales_feed(spark, raw_root, lk))
+        if landing_path is not None or landing_lines is not None:
+            report.totals.append(ingest_sales_landing(spark, lk, landing_path, landing_lines))
+    if "latest_sales" in chosen:
+        refresh_latest_sales(spark, lk)
+    if "customer_products" in chosen:
+        refresh_customer_products(spark, lk)
+    if "store_products" in chosen:
+        refresh_store_products(spark, lk)
+    if "product_metrics" in chosen:
+        refresh_product_metrics(spark, lk, stamp)
+    if "recommendations" in chosen:
+        refresh_recommendations(spark, lk, stamp)
     return report
 
 
