@@ -32,8 +32,7 @@ class Limits:
 
     least_words: int = 50
     repeated: float = 0.5
-    symbols: float = 1.0
-    repeated_lines: float = 0.3
+    symbols: float = 0.25
     #: Share of failing documents, after shrinkage, from which a host is rejected.
     host_failures: float = 0.5
 
@@ -85,10 +84,9 @@ def base_failed(limits: Limits, counts: str = "counts") -> Column:
 
 
 def any_failed(limits: Limits, counts: str = "counts") -> Column:
-    """Fails a base rule, or has too many symbols or repeated lines."""
-    words = F.col(f"{counts}.n_words")
-    symbols = F.col(f"{counts}.n_symbols") > limits.symbols * words
-    return base_failed(limits, counts) | symbols | (F.col(f"{counts}.n_dup_lines") > limits.repeated_lines * words)
+    """Fails a base rule, or has too many symbols."""
+    symbols = F.col(f"{counts}.n_symbols") > limits.symbols * F.col(f"{counts}.n_words")
+    return base_failed(limits, counts) | symbols
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
