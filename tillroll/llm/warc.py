@@ -53,6 +53,8 @@ RECORD = pa.schema(
 ARCHIVE_BYTES = 1 << 30
 #: Unwanted bytes that are read rather than making another request, and the most that one request fetches.
 GAP_BYTES, REQUEST_BYTES = 64 << 10, 8 << 20
+#: Bytes of archives that one task reads.
+TASK_BYTES = 32 << 20
 PAGE = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -168,7 +170,9 @@ def read_records(index: DataFrame) -> DataFrame:
                     records = [parse_record(gzip.decompress(data[o - start : o - start + n])) for o, n in request]
                     yield pa.RecordBatch.from_pylist(records, schema=RECORD)
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Index rows are tiny, so the number of tasks follows from what they fetch.
+    wanted = index.agg(F.sum("length")).first()[0] or 0
+    places = index.select("archive", "offset", "length").repartitionByRange(1 + wanted // TASK_BYTES, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(fetch, from_arrow_schema(RECORD))
 
 
