@@ -99,7 +99,11 @@ class ToxicityModel:
 
 
 def train(rows: list[tuple[str, int]], steps: int = 400) -> ToxicityModel:
-    """Fit voters, their reliability and the classifier on (text, label) rows."""
+    """Fit voters, their reliability and the classifier on (text, label) rows.
+
+    A tenth as many empty texts are added as not toxic, so that a text without
+    known terms scores low."""
+    rows = rows + [("", 0)] * (len(rows) // 10)
     texts, labels = [t for t, _ in rows], np.array([y for _, y in rows], np.float32)
     if not labels.any():
         return ToxicityModel({}, -5.0)
