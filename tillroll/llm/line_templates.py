@@ -23,25 +23,25 @@ LEADING, PARTS = 2, 5
 LEAST_VARYING = 12
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates a line can belong to; none for a short line."""
-    masked = F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"[^ ]*[0-9][^ ]*", "<*>")
-    words = F.split(masked, " ")
+def masked_words(line: Column) -> Column:
+    """The words of a line, those with a digit as ``<*>``."""
+    digits = F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")
+    return F.split(F.trim(F.when(line.rlike("[0-9]"), digits).otherwise(line)), " ")
 
-    def keys(w: Column) -> Column:
-        n = F.size(w)
-        size = F.ceil((n - LEADING) / PARTS).cast("int")
-        start = lambda i: F.lit(LEADING + 1) + size * i
 
-        def varying(i: int) -> Column:
-            rest = F.slice(w, F.least(start(i + 2), n + 1), n)
-            return F.xxhash64(n, F.lit(i), F.slice(w, F.lit(1), F.least(start(i) - 1, n)), rest)
+def template_keys(words: Column) -> Column:
+    """Hashes of the templates a line can belong to; none for a short line."""
+    n = F.size(words)
+    size = F.ceil((n - LEADING) / PARTS).cast("int")
+    start = lambda i: F.lit(LEADING + 1) + size * i
 
-        whole = F.array(F.xxhash64(n, w))
-        return F.when(n < LEAST_VARYING, whole).otherwise(F.concat(whole, F.array(*map(varying, range(PARTS - 1)))))
+    def varying(i: int) -> Column:
+        rest = F.slice(words, F.least(start(i + 2), n + 1), n)
+        return F.xxhash64(n, F.lit(i), F.slice(words, F.lit(1), F.least(start(i) - 1, n)), rest)
 
-    # A one-element array names the words, so that they are split only once.
-    return F.when(F.size(words) >= LEAST_WORDS, F.flatten(F.transform(F.array(words), keys))).otherwise(F.array().cast("array<long>"))
+    whole = F.array(F.xxhash64(n, words))
+    keys = F.when(n < LEAST_VARYING, whole).otherwise(F.array(F.xxhash64(n, words), *map(varying, range(PARTS - 1))))
+    return F.when(n >= LEAST_WORDS, keys)
 
 
 def _without(lines: Column, dropped: Column) -> Column:
@@ -54,18 +54,14 @@ def _without(lines: Column, dropped: Column) -> Column:
 def _cleaned(docs: DataFrame, dropped: str) -> DataFrame:
     """``docs`` without boilerplate in ``text``, and the dropped line numbers."""
     own = free_name(docs, "own")
-    # Rows of one id and text are one document.
     named = docs.withColumn(own, F.xxhash64("doc_id", "text"))
-    lines = named.select(
-        F.col(own).alias("own"),
-        F.struct(F.isnull("doc_id"), F.col("doc_id"), F.col(own)).alias("rank"),
-        F.posexplode(F.split("text", "\n")).alias("line", "words"),
-    )
-    leaves = lines.select("own", "rank", "line", F.explode(template_keys(F.col("words"))).alias("template"))
-    first, last = F.min("rank"), F.max("rank")
-    shared = leaves.groupBy("template").agg(first.alias("first"), last.alias("last")).where("first <> last").select("template", f"first.{own}")
-    again = leaves.join(shared.withColumnRenamed(own, "keeper"), "template").where("own <> keeper")
-    places = again.groupBy("own").agg(F.array_sort(F.collect_set("line")).alias("places"))
+    # Rows without an id come last and count as one document.
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    lines = named.select(F.col(own).alias("own"), doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = lines.select("own", "doc", "line", masked_words(F.col("content")).alias("words"))
+    leaves = words.select("own", "doc", "line", F.explode(template_keys(F.col("words"))).alias("template"))
+    shared = leaves.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    places = leaves.join(shared, "template").where("doc > first").groupBy("own").agg(F.array_sort(F.collect_set("line")).alias("places"))
     places = places.select(F.col("own").alias(own), F.col("places").alias(dropped))
     text = F.when(F.isnull(dropped), F.col("text")).otherwise(F.array_join(_without(F.split("text", "\n"), F.col(dropped)), "\n"))
     return named.join(places, own, "left").withColumn("text", text).drop(own)
@@ -75,8 +71,8 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with lines of recurring templates dropped from ``text``.
 
     All rows and columns stay; a text may become empty. Lines repeated within
-    one document only, and lines under five words, stay. A row without a
-    doc_id keeps a template only if no row with one has it.
+    one document only, and lines under five words, stay. Rows that share a
+    doc_id, or have none, count as one document; those without come last.
     """
     return _cleaned(docs, free_name(docs, "dropped")).select(docs.columns)
 
