@@ -51,10 +51,9 @@ def test_repeated_voters_count_once():
     truth = (rng.random(2000) < 0.3).astype(np.float32)
     vote = lambda right, wrong: np.where(truth == 1, rng.random(2000) < right, rng.random(2000) < wrong).astype(np.float32)
     noisy, good = vote(0.5, 0.2), [vote(0.7, 0.02) for _ in range(4)]
-    votes = np.stack([*good, *[noisy] * 10], 1)
-    start = np.where(rng.random(2000) < 0.1, 1 - truth, truth)
-    found = label_probabilities(votes, start) > 0.5
-    assert (found == truth).mean() > 0.95
+    once, often = (label_probabilities(np.stack([*good, *[noisy] * n], 1), truth) for n in (1, 10))
+    assert np.abs(once - often).mean() < 0.01
+    assert (once[np.any(good, 0)] > 0.5).mean() > 0.95
 
 
 def test_no_labels(spark):
@@ -65,6 +64,6 @@ def test_no_labels(spark):
 
 
 def test_sample_is_bounded_per_label(spark):
-    rows = spark.range(100).selectExpr("id", "if(id < 90, 'a', if(id < 95, 'b', null)) AS label", "id AS place")
+    rows = spark.range(1000).selectExpr("id", "if(id < 990, 'a', if(id < 995, 'b', null)) AS label", "id AS place")
     sizes = {r.label: r["count"] for r in labelled_sample(rows, "id", "label", 20).groupBy("label").count().collect()}
     assert sizes == {"a": 20, "b": 5}

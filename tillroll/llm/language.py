@@ -115,15 +115,16 @@ def calibrated(model: LanguageModel, rows: list[tuple[str, str]], precision: flo
     return model
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def identify_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every row of ``docs``.
 
-    The model learns from ``text`` and ``lang`` of up to ``sample`` rows per
-    language of ``labelled``. A null text and one without a letter is ``und``
+    ``labels`` has ``doc_id`` and ``lang``; the model learns from the documents
+    of up to ``sample`` rows per language. A null text and one without a letter is ``und``
     with score 0; so is every text if no row is labelled. ``accepted`` is false
     where the score is too low to be relied on.
     """
-    rows = labelled_sample(labelled.where("text IS NOT NULL"), "doc_id", "lang", sample).select("text", "lang")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    rows = texts.join(labelled_sample(labels, "doc_id", "lang", sample), "doc_id").select("text", "lang")
     model = train([tuple(row) for row in rows.toLocalIterator()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,14 +124,15 @@ def train(rows: list[tuple[str, int]], steps: int = 400) -> ToxicityModel:
     return ToxicityModel(dict(zip(terms, weights.tolist())), bias)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (0 or 1) for every row of ``docs``.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic``; up to ``sample`` rows
-    per label are used to choose the voters. Null and empty texts get the
+    ``labels`` has ``doc_id`` and ``toxic``; the documents of up to ``sample``
+    rows per label are used to fit the model. Null and empty texts get the
     score of a text without any known term.
     """
-    rows = labelled_sample(labelled.where("text IS NOT NULL"), "doc_id", "toxic", sample).select("text", "toxic")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    rows = texts.join(labelled_sample(labels, "doc_id", "toxic", sample), "doc_id").select("text", "toxic")
     model = train([tuple(row) for row in rows.toLocalIterator()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,5 +148,4 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw a quarter of the labels."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, labelled).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, labels.where(~held_out)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
