@@ -2,8 +2,10 @@
 
 Every step reads only what earlier steps wrote under the lake root, so a
 step can be run on its own, and every table is written through Spark's
-commit protocol. Bronze sales grows by exactly-once batch appends; silver
-tables are replaced whole; gold tables get a new generation per run.
+commit protocol. Bronze sales grows by named deliveries, each loaded once;
+silver tables are replaced whole; gold tables get a new generation. A table
+that is up to date with its inputs is left as it is, so a refresh that was
+stopped goes on where it ended.
 
 ``noop_refresh`` runs the same plans to the end without writing anything,
 to time them; later steps take earlier results directly.
@@ -11,17 +13,18 @@ to time them; later steps take earlier results directly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import cleaning, dedupe, recommend, sales
+from tillroll.operators import cleaning, dedupe, quality, recommend, sales
+from tillroll.plans import core
 from tillroll.sources import feeds, lake, landing
-from tillroll.sources.workspace import run_folder
+from tillroll.sources.workspace import materialize, run_folder
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SALES_PARTITIONS = ["purchase_date", "processing_date"]
@@ -84,46 +87,51 @@ class Lake:
     def path(self, table: str) -> str:
         return lake.table_path(self.root, LAYER[table], table)
 
+    @property
+    def quarantine(self) -> str:
+        """Sale lines that failed a check, with the reasons."""
+        return lake.table_path(self.root, BRONZE, "quarantine")
+
+    def read_checked(self, spark: SparkSession) -> DataFrame:
+        """Bronze sales and quarantined lines with ``reasons``, empty for the former."""
+        accepted = self.read(spark, "sales").withColumn("reasons", F.array().cast("array<string>"))
+        rejected = lake.read_batches(spark, self.quarantine, accepted.schema)
+        return accepted.unionByName(rejected.select(*accepted.columns))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a layered table; a table whose last write did not finish is
         never read (gold: the newest complete generation)."""
         schema = SCHEMAS.get(table)
+        if table == "sales":
+            return lake.read_batches(spark, self.path(table), schema).select(*schema.fieldNames())
         if LAYER[table] == GOLD:
-            return lake.read_newest_generation(spark, self.path(table), schema)
-        if not lake.is_complete(spark, self.path(table)):
+            df = lake.read_newest_generation(spark, self.path(table), schema)
+        elif lake.is_complete(spark, self.path(table)):
+            df = lake.read_table(spark, self.path(table), schema)
+        else:
             raise FileNotFoundError(f"{self.path(table)} is missing or was not written completely")
-        df = lake.read_table(spark, self.path(table), schema)
-        if schema is not None:
-            df = df.select(*schema.fieldNames())
-        return df
+        return df if schema is None else df.select(*schema.fieldNames())
 
 
 @dataclass
 class ControlTotals:
-    """Row count and net-price sum of one ingested sales batch."""
+    """Row count and column sums of one sales delivery in bronze."""
 
-    batch_id: str
+    delivery: str
     appended: bool
-    rows: int | None = None
-    net_price_sum: float | None = None
+    rows: int
+    sums: dict[str, float | None]
 
 
-def control_totals(staged: DataFrame) -> tuple[int, float | None]:
-    """Row count and net-price sum of a staged batch (one small aggregate
-    that reads a single column)."""
-    row = staged.agg(F.count(F.lit(1)), F.sum("net_price")).first()
-    return int(row[0]), row[1]
+def append_sales(typed: DataFrame, lk: Lake, delivery: str, total: Sequence[str] = ("net_price",)) -> ControlTotals:
+    """Load typed sale lines into bronze sales under a name, once.
 
-
-def append_sales_batch(typed: DataFrame, lk: Lake, batch_id: str) -> ControlTotals:
-    """Append one typed sales batch to bronze sales, once, with totals taken
-    from the staged batch before it is published."""
-    appended, totals = lake.append_batch(
-        typed, lk.path("sales"), batch_id, SALES_PARTITIONS, on_staged=control_totals
-    )
-    if not appended:
-        return ControlTotals(batch_id, False)
-    return ControlTotals(batch_id, True, totals[0], totals[1])
+    The totals are read back from the table, so they are right whether the
+    delivery was loaded now or before."""
+    appended = lake.append_batch(typed, lk.path("sales"), delivery, SALES_PARTITIONS)
+    stored = lake.read_table(typed.sparkSession, lake.batch_folder(lk.path("sales"), delivery), feeds.SALES_SCHEMA)
+    rows, *sums = stored.agg(F.count(F.lit(1)), *(F.sum(c) for c in total)).first()
+    return ControlTotals(delivery, appended, rows, dict(zip(total, sums)))
 
 
 # ---------------------------------------------------------------- bronze steps
@@ -144,35 +152,12 @@ def ingest_products(spark: SparkSession, raw_root: str, lk: Lake) -> None:
     lake.write_snapshot(cleaning.clean_products(raw), lk.path("products"))
 
 
-def ingest_sales_feed(spark: SparkSession, raw_root: str, lk: Lake, batch_id: str = "sale_feed") -> ControlTotals:
-    typed = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root))
-    return append_sales_batch(typed, lk, batch_id)
-
-
-def ingest_sales_landing(
-    spark: SparkSession,
-    lk: Lake,
-    landing_path: str | None = None,
-    lines: DataFrame | None = None,
-    batch_id: str = "sale_csv",
-) -> ControlTotals:
-    """Ingest landing CSV files under ``landing_path``, or the same lines
-    already held in a table (``file_name, line_number, line``)."""
-    if landing_path is not None:
-        typed = landing.read_landing_csv(spark, landing_path)
-    elif lines is not None:
-        typed = landing.parse_landing_lines(lines)
-    else:
-        raise ValueError("give a landing folder or a table of landed lines")
-    return append_sales_batch(typed, lk, batch_id)
-
-
 # ---------------------------------------------------------------- silver steps
 
 
 def refresh_latest_sales(spark: SparkSession, lk: Lake) -> None:
     latest = dedupe.latest_versions(lk.read(spark, "sales"))
-    lake.overwrite_partitioned(latest, lk.path("latest_sales"), LATEST_PARTITIONS)
+    lake.overwrite_partitioned(latest, lk.path("latest_sales"), LATEST_PARTITIONS, many_folders=True)
 
 
 def refresh_customer_products(spark: SparkSession, lk: Lake) -> None:
@@ -204,56 +189,98 @@ def refresh_recommendations(spark: SparkSession, lk: Lake, stamp: str) -> None:
 # ---------------------------------------------------------------- whole chain
 
 
-@dataclass
-class RefreshReport:
-    lake_root: str
-    totals: list[ControlTotals] = field(default_factory=list)
+STEPS = [name for name, _ in TABLES]
+#: The tables and feeds that each table is built from, besides bronze sales.
+INPUTS = {
+    "categories": ["category_feed"],
+    "customers": ["customer_feed"],
+    "products": ["product_feed"],
+    "latest_sales": ["sales"],
+    "customer_products": ["latest_sales"],
+    "store_products": ["latest_sales"],
+    "product_metrics": ["store_products", "products"],
+    "recommendations": ["customer_products", "store_products", "products"],
+}
 
 
-STEPS = [name for name, _ in TABLES]
+def _input_paths(table: str, raw_root: str, lk: Lake) -> list[str]:
+    return [lk.path(i) if i in LAYER else f"{raw_root.rstrip('/')}/{i}.parquet" for i in INPUTS[table]]
+
+
+def is_current(spark: SparkSession, table: str, raw_root: str, lk: Lake) -> bool:
+    """True when a table (gold: its newest generation) matches its inputs."""
+    path = lake.newest_generation(spark, lk.path(table)) if LAYER[table] == GOLD else lk.path(table)
+    return path is not None and lake.is_current(spark, path, _input_paths(table, raw_root, lk))
+
+
+def mark_current(spark: SparkSession, table: str, raw_root: str, lk: Lake) -> None:
+    path = lake.newest_generation(spark, lk.path(table)) if LAYER[table] == GOLD else lk.path(table)
+    lake.mark_inputs(spark, path, _input_paths(table, raw_root, lk))
 
 
 def run_layered_refresh(
     spark: SparkSession,
     raw_root: str,
     lake_root: str,
-    landing_path: str | None = None,
-    landing_lines: DataFrame | None = None,
-    stamp: str | None = None,
+    deliveries: Mapping[str, DataFrame],
     steps: Sequence[str] | None = None,
-) -> RefreshReport:
+) -> list[ControlTotals]:
     """Run the chosen steps (all by default) in dependency order, each
-    reading what earlier steps wrote. Sales batches already recorded in
-    bronze are not appended again, so the chain can be rerun after a stop at
-    any point."""
+    reading what earlier steps wrote, and return the deliveries' totals.
+
+    ``deliveries`` has typed sale lines by name. A new name is always loaded,
+    and a name that is already in bronze sales never again."""
     unknown = set(steps or []) - set(STEPS)
     if unknown:
         raise ValueError(f"unknown steps: {sorted(unknown)}")
-    chosen = set(steps or STEPS)
     lk = Lake(lake_root)
-    stamp = stamp or lake.generation_stamp()
-    report = RefreshReport(lake_root)
-    if "categories" in chosen:
-        ingest_categories(spark, raw_root, lk)
-    if "customers" in chosen:
-        ingest_customers(spark, raw_root, lk)
-    if "products" in chosen:
-        ingest_products(spark, raw_root, lk)
-    if "sales" in chosen:
-        report.totals.append(ingest_sales_feed(spark, raw_root, lk))
-        if landing_path is not None or landing_lines is not None:
-            report.totals.append(ingest_sales_landing(spark, lk, landing_path, landing_lines))
-    if "latest_sales" in chosen:
-        refresh_latest_sales(spark, lk)
-    if "customer_products" in chosen:
-        refresh_customer_products(spark, lk)
-    if "store_products" in chosen:
-        refresh_store_products(spark, lk)
-    if "product_metrics" in chosen:
-        refresh_product_metrics(spark, lk, stamp)
-    if "recommendations" in chosen:
-        refresh_recommendations(spark, lk, stamp)
-    return report
+    stamp = lake.generation_stamp()
+    build: dict[str, Callable[[], None]] = {
+        "categories": lambda: ingest_categories(spark, raw_root, lk),
+        "customers": lambda: ingest_customers(spark, raw_root, lk),
+        "products": lambda: ingest_products(spark, raw_root, lk),
+        "latest_sales": lambda: refresh_latest_sales(spark, lk),
+        "customer_products": lambda: refresh_customer_products(spark, lk),
+        "store_products": lambda: refresh_store_products(spark, lk),
+        "product_metrics": lambda: refresh_product_metrics(spark, lk, stamp),
+        "recommendations": lambda: refresh_recommendations(spark, lk, stamp),
+    }
+    totals = []
+    for table in STEPS:
+        if steps is not None and table not in steps:
+            continue
+        if table == "sales":
+            totals = [append_sales(lines, lk, name) for name, lines in deliveries.items()]
+        elif not is_current(spark, table, raw_root, lk):
+            build[table]()
+            mark_current(spark, table, raw_root, lk)
+    return totals
+
+
+def in_stores(stores: Sequence[str | None]) -> Column:
+    """Rows of the given stores, of which one may be NULL."""
+    known = F.col("store_id").isin(*(s for s in stores if s is not None))
+    return F.coalesce(known, F.lit(None in stores))
+
+
+def refresh_stores(spark: SparkSession, raw_root: str, lk: Lake, stores: Sequence[str | None]) -> None:
+    """Bring silver and gold up to date after deliveries for ``stores`` only.
+
+    Silver partitions of other stores aren't rewritten. The new generation of
+    recommendations takes their lists from the one before."""
+    scope, stamp = in_stores(stores), lake.generation_stamp()
+    latest = materialize(dedupe.latest_versions(lk.read(spark, "sales").where(scope)))
+    lake.replace_partitions(latest, lk.path("latest_sales"), LATEST_PARTITIONS, scope)
+    history = materialize(sales.customer_products(latest))
+    lake.replace_partitions(history, lk.path("customer_products"), ["store_id"], scope)
+    per_store = materialize(sales.store_products(latest))
+    lake.replace_partitions(per_store, lk.path("store_products"), ["store_id"], scope)
+    refresh_product_metrics(spark, lk, stamp)
+    lists = recommend.recommend(history, per_store, lk.read(spark, "products"))
+    others = lk.read(spark, "recommendations").where(~scope)
+    lake.write_generation(lists.unionByName(others), lk.path("recommendations"), stamp, partition_by=["store_id"])
+    for table in STEPS[STEPS.index("latest_sales") :]:
+        mark_current(spark, table, raw_root, lk)
 
 
 def table_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -271,32 +298,72 @@ def table_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def both_sources(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    """The landed feed and the newest landing files as two deliveries."""
+    return {
+        "sale_feed": cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)),
+        "sale_csv": landing.parse_landing_lines(feeds.read_sale_csv_lines(spark, raw_root)),
+    }
+
+
 def layered_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
     """Build a fresh lake from the raw feeds (both sales sources) and report
     each table's size read back from storage."""
     lake_root = run_folder(spark, "lake")
-    lines = feeds.read_sale_csv_lines(spark, raw_root)
-    run_layered_refresh(spark, raw_root, lake_root, landing_lines=lines)
+    run_layered_refresh(spark, raw_root, lake_root, both_sources(spark, raw_root))
     return table_sizes(spark, lake_root)
 
 
 def refresh_restart(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Run the refresh twice on the same inputs: the second run finds both
-    sales batches recorded, appends nothing, and rebuilds every other table
-    to the same rows."""
+    """A refresh that ends after bronze, goes on, and is then repeated: every
+    table has the rows of one uninterrupted run."""
     lake_root = run_folder(spark, "lake")
-    lines = feeds.read_sale_csv_lines(spark, raw_root)
-    run_layered_refresh(spark, raw_root, lake_root, landing_lines=lines)
-    run_layered_refresh(spark, raw_root, lake_root, landing_lines=lines)
+    deliveries = both_sources(spark, raw_root)
+    run_layered_refresh(spark, raw_root, lake_root, deliveries, steps=STEPS[: STEPS.index("latest_sales")])
+    run_layered_refresh(spark, raw_root, lake_root, deliveries)
+    run_layered_refresh(spark, raw_root, lake_root, deliveries)
     return table_sizes(spark, lake_root)
 
 
+def next_delivery_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Three deliveries, each with a refresh of its own, and the last one sent
+    again; the product metrics after that."""
+    lk = Lake(run_folder(spark, "lake"))
+    sources = both_sources(spark, raw_root)
+    early = F.coalesce(F.col("processing_date") < F.lit("2024-12-01").cast("date"), F.lit(True))
+    feed = sources["sale_feed"]
+    deliveries = [("until-november", feed.where(early)), ("december", feed.where(~early)), ("landing", sources["sale_csv"])]
+    for name, lines in [*deliveries, deliveries[-1]]:
+        run_layered_refresh(spark, raw_root, lk.root, {name: lines})
+    return lk.read(spark, "product_metrics")
+
+
+def delivery_control_totals(spark: SparkSession, raw_root: str, total: Sequence[str] = ("net_price", "quantity_kg")) -> DataFrame:
+    """Load each processing month as a delivery of its own; report its totals
+    and the size of bronze sales after it."""
+    lk = Lake(run_folder(spark, "lake"))
+    lines = materialize(cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)).withColumn("month", F.trunc("processing_date", "month")))
+    months = [r["month"] for r in lines.select("month").distinct().orderBy(F.asc_nulls_last("month")).collect()]
+    report = []
+    for month in months:
+        rows = lines.where(F.col("month").eqNullSafe(F.lit(month))).drop("month")
+        totals = append_sales(rows, lk, f"month-{month or 'unknown'}", total)
+        report.append((month, totals.rows, *totals.sums.values(), lk.read(spark, "sales").count()))
+    sums = ", ".join(f"{c} double" for c in total)
+    return spark.createDataFrame(report, f"month date, rows long, {sums}, table_rows long")
+
+
+def computed_rows(df: DataFrame) -> int:
+    """The number of rows, with every column of each computed: a plain count
+    would let Spark skip the columns."""
+    return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first()[0]
+
+
 def noop_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
     """Execute every step's plan in full without writing anything, and return
-    each step's row count. Counting forces every row of every plan."""
-    bronze_sales = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)).unionByName(
-        landing.parse_landing_lines(feeds.read_sale_csv_lines(spark, raw_root))
-    )
+    each step's row count."""
+    feed, landed = both_sources(spark, raw_root).values()
+    bronze_sales = feed.unionByName(landed)
     products = cleaning.clean_products(feeds.read_product_feed(spark, raw_root))
     # Intermediates that several steps read are cached (not written), so each
     # is computed once; a lost cached block is recomputed from its lineage.
@@ -314,7 +381,7 @@ def noop_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
         "product_metrics": sales.product_metrics(per_store, products),
         "recommendations": recommend.recommend(history, per_store, products),
     }
-    counts = [(name, df.count()) for name, df in steps.items()]
+    counts = [(name, computed_rows(df)) for name, df in steps.items()]
     for cached in (per_store, history, latest):
         cached.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows long")
@@ -349,35 +416,82 @@ def products_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def sales_feed_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Append the landed sale feed to bronze sales with control totals;
-    return the stored rows."""
+    """Load the landed sale feed into bronze sales; return the stored rows."""
     lk = _fresh_lake(spark)
-    ingest_sales_feed(spark, raw_root, lk)
+    append_sales(cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)), lk, "sale_feed")
     return lk.read(spark, "sales")
 
 
 def landing_files_job(spark: SparkSession, landing_path: str) -> DataFrame:
-    """Append every landing CSV file under ``landing_path`` to bronze sales
-    with control totals; return the stored rows."""
+    """Load every landing CSV file under ``landing_path`` into bronze sales;
+    return the stored rows."""
     lk = _fresh_lake(spark)
-    ingest_sales_landing(spark, lk, landing_path=landing_path)
+    append_sales(landing.read_landing_csv(spark, landing_path), lk, "landing")
     return lk.read(spark, "sales")
 
 
+def _latest(spark: SparkSession, raw_root: str) -> DataFrame:
+    return dedupe.latest_versions(cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)))
+
+
+def latest_sales_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Replace silver latest sales; return the stored rows."""
+    lk = _fresh_lake(spark)
+    lake.overwrite_partitioned(_latest(spark, raw_root), lk.path("latest_sales"), LATEST_PARTITIONS, many_folders=True)
+    return lk.read(spark, "latest_sales")
+
+
+def customer_products_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Replace silver customer products; return the stored rows."""
+    lk = _fresh_lake(spark)
+    lake.overwrite_partitioned(sales.customer_products(_latest(spark, raw_root)), lk.path("customer_products"), ["store_id"])
+    return lk.read(spark, "customer_products")
+
+
+def store_products_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Replace silver store products, one file per store; return the stored rows."""
+    lk = _fresh_lake(spark)
+    per_store = sales.store_products(_latest(spark, raw_root))
+    lake.overwrite_partitioned(per_store, lk.path("store_products"), ["store_id"], one_file_per_partition=True)
+    return lk.read(spark, "store_products")
+
+
+def product_metrics_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write a new generation of product metrics; return the stored rows."""
+    lk = _fresh_lake(spark)
+    products = cleaning.clean_products(feeds.read_product_feed(spark, raw_root))
+    metrics = sales.product_metrics(sales.store_products(_latest(spark, raw_root)), products)
+    lake.write_generation(metrics, lk.path("product_metrics"), lake.generation_stamp())
+    return lk.read(spark, "product_metrics")
+
+
+def recommendations_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write a new generation of recommendations by store; return the stored rows."""
+    lk = _fresh_lake(spark)
+    lists = core.recommendations(spark, raw_root)
+    lake.write_generation(lists, lk.path("recommendations"), lake.generation_stamp(), partition_by=["store_id"])
+    return lk.read(spark, "recommendations")
+
+
+def quarantine_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load valid sale lines into bronze sales and the others, with the checks
+    they fail, into the quarantine table; return the rows of both."""
+    lk = _fresh_lake(spark)
+    checked = quality.with_reasons(cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root)))
+    append_sales(quality.accepted(checked), lk, "sale_feed")
+    lake.append_batch(quality.quarantined(checked), lk.quarantine, "sale_feed", [])
+    return lk.read_checked(spark)
+
+
 # ------------------------------------------------- backfills
 
 
-def backfill_processing_dates(
-    spark: SparkSession, raw_root: str, lk: Lake, first: str, last: str
-) -> None:
-    """Re-ingest the feed's lines processed between ``first`` and ``last``
-    (inclusive) and replace exactly the bronze partitions of those dates;
-    every other partition stays as it is."""
+def backfill_processing_dates(spark: SparkSession, raw_root: str, lk: Lake, name: str, first: str, last: str) -> None:
+    """Load the feed's lines processed from ``first`` to ``last`` again, in
+    place of all rows of those dates; other partitions stay as they are."""
     typed = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root))
-    in_range = typed.where(
-        F.col("processing_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    )
-    lake.overwrite_partitions(in_range, lk.path("sales"), SALES_PARTITIONS)
+    lines = typed.where(F.col("processing_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    lake.replace_dates(lines, lk.path("sales"), name, SALES_PARTITIONS, "processing_date", first, last)
 
 
 def processing_date_counts(spark: SparkSession, lk: Lake) -> DataFrame:
@@ -385,10 +499,11 @@ def processing_date_counts(spark: SparkSession, lk: Lake) -> DataFrame:
 
 
 def backfill_after_double_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Bronze sales holding the feed twice (two batches), then March 2024
-    re-ingested: rows per processing date read back from storage."""
+    """Bronze sales holding the feed twice (two deliveries), then March 2024
+    loaded again: rows per processing date read back from storage."""
     lk = _fresh_lake(spark)
-    ingest_sales_feed(spark, raw_root, lk, batch_id="sale_feed-1")
-    ingest_sales_feed(spark, raw_root, lk, batch_id="sale_feed-2")
-    backfill_processing_dates(spark, raw_root, lk, "2024-03-01", "2024-03-31")
+    typed = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root))
+    for name in ("sale_feed-1", "sale_feed-2"):
+        append_sales(typed, lk, name)
+    backfill_processing_dates(spark, raw_root, lk, "march-again", "2024-03-01", "2024-03-31")
     return processing_date_counts(spark, lk)

@@ -8,25 +8,34 @@ reader can tell a complete table from an interrupted one.
 Gold tables keep generations: every run writes ``<table>/<stamp>`` and the
 newest complete generation is the current one.
 
-Bronze sales grows by appended batches. ``append_batch`` makes an append
-exactly-once: the batch is written to a staging folder, its files are then
-moved into the table, and only then is the batch recorded in the table's
-``_batches`` ledger. A rerun skips recorded batches and finishes or redoes
-unrecorded ones, so no line is appended twice.
+Bronze sales grows by deliveries. Each has a folder ``batch=<name>`` of its own
+below the table, partitioned like the table. A delivery counts from the moment
+its folder is complete, so one that is sent again under its name, or whose
+write was interrupted, never appears twice or in part.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GENERATION_FORMAT = "%Y%m%d-%H%M%S-%f"
 SUCCESS = "_SUCCESS"
-LEDGER = "_batches"
+BATCH = "batch="
+#: Table of the processing dates that later deliveries replaced in earlier ones.
+REPLACED = "_replaced"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: Tasks move their own files into place, not the driver one by one. A write
+#: that stops halfway can leave files, but readers wait for ``_SUCCESS``.
+TASKS_MOVE = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -69,23 +78,37 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
+def _touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
-    fs.mkdirs(hpath)
+    fs.create(hpath, True).close()
 
 
-def _touch(spark: SparkSession, path: str, text: str = "") -> None:
+def state_of(spark: SparkSession, path: str) -> str:
+    """Text that changes whenever the table or file at ``path`` is written."""
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+    if not fs.exists(hpath):
+        return f"{path} missing"
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory() and is_complete(spark, path):
+        status = fs.getFileStatus(_fs_and_path(spark, f"{path}/{SUCCESS}")[1])
+    elif status.isDirectory():
+        return "\n".join(state_of(spark, f"{path}/{name}") for name in list_children(spark, path))
+    return f"{path} {status.getLen()} {status.getModificationTime()}"
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this module created."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def _inputs_mark(spark: SparkSession, path: str, inputs: Sequence[str]) -> str:
+    states = "\n".join(state_of(spark, i) for i in inputs)
+    return f"{path}/_inputs-{hashlib.sha256(states.encode()).hexdigest()}"
+
+
+def mark_inputs(spark: SparkSession, path: str, inputs: Sequence[str]) -> None:
+    """Note that the table at ``path`` is up to date with ``inputs``."""
+    _touch(spark, _inputs_mark(spark, path, inputs))
+
+
+def is_current(spark: SparkSession, path: str, inputs: Sequence[str]) -> bool:
+    """True when ``path`` is complete and was built from ``inputs`` as they are."""
+    return is_complete(spark, path) and path_exists(spark, _inputs_mark(spark, path, inputs))
 
 
 # --------------------------------------------------------------------------
@@ -133,23 +156,36 @@ def write_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").parquet(path)
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by partition values over all shuffle partitions.
+
+    For tables with thousands of small folders, where creating files takes
+    longer than writing rows. With many shuffle partitions, a folder's rows
+    are dealt to several tasks by a hash."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, tasks // 500)))
+    return df.repartition(tasks, *keys, part)
+
+
 def overwrite_partitioned(
     df: DataFrame,
     path: str,
     keys: Sequence[str],
     one_file_per_partition: bool = False,
+    many_folders: bool = False,
 ) -> None:
     """Replace a whole table partitioned by ``keys``.
 
     With ``one_file_per_partition`` every partition value goes to one task
-    (use it for aggregated tables whose partitions are bounded). Otherwise a
-    rebalance lets adaptive execution split large partitions across tasks.
+    (use it for aggregated tables whose partitions are bounded), with
+    ``many_folders`` see :func:`spread`. Otherwise a rebalance lets adaptive
+    execution split large partitions across tasks.
     """
     if one_file_per_partition:
         out = df.repartition(*keys)
     else:
-        out = df.hint("rebalance", *keys)
-    out.write.mode("overwrite").partitionBy(*keys).parquet(path)
+        out = spread(df, keys) if many_folders else df.hint("rebalance", *keys)
+    out.write.mode("overwrite").options(**TASKS_MOVE).partitionBy(*keys).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -160,7 +196,7 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     ``_SUCCESS`` marker, so one is written after the commit: the table is
     complete again once this returns."""
     (
-        df.hint("rebalance", *keys)
+        spread(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -169,6 +205,25 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     _touch(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS}")
 
 
+def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], scope: Column) -> None:
+    """Replace all rows of a table within ``scope``, a condition on ``keys``.
+
+    Partitions outside it stay untouched. Those that lose all their rows get
+    an empty file. ``df`` is read twice, so it should be stored."""
+    spark = df.sparkSession
+    emptied: list = []
+    if path_exists(spark, path):
+        schema = T.StructType([df.schema[k] for k in keys])
+        there = read_table(spark, path, df.schema).where(scope).select(*schema.fieldNames())
+        # At most one row for each partition of the table.
+        emptied = there.distinct().subtract(df.select(*keys)).collect()
+    overwrite_partitions(df, path, keys)
+    nothing = df.drop(*keys).limit(0).coalesce(1)
+    for values in emptied:
+        folder = "/".join(f"{k}={NO_VALUE if v is None else quote(str(v), safe=' ')}" for k, v in zip(keys, values))
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append to a partitioned table; NULL keys land in the default partition."""
     df.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(path)
@@ -203,74 +258,78 @@ def write_generation(
 
 
 # --------------------------------------------------------------------------
-# Exactly-once batch appends
+# Deliveries
 # --------------------------------------------------------------------------
 
 
-def batch_recorded(spark: SparkSession, path: str, batch_id: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/{LEDGER}/{batch_id}")
+def batch_folder(path: str, name: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"a delivery's name has letters, digits, '_', '.' and '-' only, not {name!r}")
+    return f"{path.rstrip('/')}/{BATCH}{name}"
 
 
-def recorded_batches(spark: SparkSession, path: str) -> list[str]:
-    return list_children(spark, f"{path.rstrip('/')}/{LEDGER}")
+def append_batch(df: DataFrame, path: str, name: str, keys: Sequence[str]) -> bool:
+    """Add ``df`` to the table at ``path`` as the delivery ``name``.
 
+    Returns False, and writes nothing, if that delivery is already complete.
+    After a failure at any point the same call writes it anew."""
+    folder = batch_folder(path, name)
+    if is_complete(df.sparkSession, folder):
+        return False
+    (spread(df, keys) if keys else df).write.mode("overwrite").options(**TASKS_MOVE).partitionBy(*keys).parquet(folder)
+    return True
 
-def _move_tree(spark: SparkSession, source: str, target: str) -> None:
-    """Move everything under ``source`` to the same relative place under
-    ``target``. A folder missing from the target moves in one rename; only
-    folders that exist on both sides are descended into. Anything already
-    moved is skipped, so the move can be resumed after a failure."""
-    fs, src = _fs_and_path(spark, source)
-    if not fs.exists(src):
-        return
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(src):
-        name = str(status.getPath().getName())
-        if name.startswith(("_", ".")):
-            continue
-        child_dst = jvm.org.apache.hadoop.fs.Path(f"{target}/{name}")
-        if not fs.exists(child_dst):
-            fs.rename(status.getPath(), child_dst)
-        elif status.isDirectory():
-            _move_tree(spark, f"{source}/{name}", f"{target}/{name}")
-
-
-def append_batch(
-    df: DataFrame,
-    path: str,
-    batch_id: str,
-    keys: Sequence[str],
-    staging_root: str | None = None,
-    on_staged: Callable[[DataFrame], object] | None = None,
-) -> tuple[bool, object]:
-    """Append ``df`` to the table at ``path`` once for ``batch_id``.
-
-    Returns ``(appended, summary)``: ``appended`` is False when the batch was
-    already recorded (nothing is written); ``summary`` is what ``on_staged``
-    returns for the staged batch, read before it is published. Safe to call
-    again after a failure at any point.
-    """
+
+def complete_batches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the deliveries that a reader of the table sees."""
+    names = [n.removeprefix(BATCH) for n in list_children(spark, path) if n.startswith(BATCH)]
+    return [n for n in names if is_complete(spark, batch_folder(path, n))]
+
+
+def replace_dates(df: DataFrame, path: str, name: str, keys: Sequence[str], date: str, first: str, last: str) -> bool:
+    """Add the delivery ``name``, which takes the place of all rows of earlier
+    ones whose ``date`` is from ``first`` to ``last``. Their files stay as they
+    are; readers skip those partitions once the new delivery is complete."""
     spark = df.sparkSession
-    if batch_recorded(spark, path, batch_id):
-        return False, None
-    staging = f"{(staging_root or path + '/_staging').rstrip('/')}/{batch_id}"
-    if not is_complete(spark, staging):
-        # An interrupted staging write of our own: start it again.
-        _delete_own(spark, staging)
-        (
-            df.hint("rebalance", *keys)
-            .write.mode("overwrite")
-            .partitionBy(*keys)
-            .parquet(staging)
-        )
-    summary = on_staged(read_table(spark, staging, df.schema)) if on_staged else None
-    _mkdirs(spark, path)
-    _delete_own(spark, f"{path.rstrip('/')}/{SUCCESS}")
-    _move_tree(spark, staging, path)
-    _touch(spark, f"{path.rstrip('/')}/{LEDGER}/{batch_id}", batch_id)
-    _touch(spark, f"{path.rstrip('/')}/{SUCCESS}")
-    _delete_own(spark, staging)
-    return True, summary
+    if is_complete(spark, batch_folder(path, name)):
+        return False
+    old = [(name, other, date, first, last) for other in complete_batches(spark, path)]
+    rows = spark.createDataFrame(old, "by string, batch string, date string, first string, last string")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/{REPLACED}/{name}")
+    return append_batch(df, path, name, keys)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows of complete deliveries, without replaced ones."""
+    names = complete_batches(spark, path)
+    if not names:
+        raise FileNotFoundError(f"no complete delivery under {path}")
+    replaced: dict[str, list] = {}
+    for by in list_children(spark, f"{path}/{REPLACED}"):
+        if by in names:
+            for row in spark.read.parquet(f"{path}/{REPLACED}/{by}").collect():
+                replaced.setdefault(row["batch"], []).append(row)
+    plain = [batch_folder(path, n) for n in names if n not in replaced]
+    reader = spark.read.schema(schema) if schema else spark.read
+    parts = [reader.option("basePath", path).parquet(*plain).drop("batch")] if plain else []
+    for name, rows in replaced.items():
+        part = read_table(spark, batch_folder(path, name), schema)
+        for row in rows:
+            inside = F.col(row["date"]).between(F.lit(row["first"]).cast("date"), F.lit(row["last"]).cast("date"))
+            part = part.where(~F.coalesce(inside, F.lit(False)))
+        parts.append(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lives as long as a stream's checkpoint, for its deliveries."""
+    folder = f"{checkpoint.rstrip('/')}/delivery-name"
+    if not list_children(spark, folder):
+        _touch(spark, f"{folder}/{uuid.uuid4().hex}")
+    return list_children(spark, folder)[0]
 
 
 def new_run_folder(base: str, prefix: str) -> str:
