@@ -19,12 +19,12 @@ def test_edge_values(spark):
     ids = spark.createDataFrame([("1001.0",), ("007",), (" 12 ",), ("-1.7",), ("3000000000",), ("abc",), ("NaN",)], "v string")
     got = [r[0] for r in ids.select(canonical_id("v")).collect()]
     assert got == ["1001", "7", "12", "-1", "3000000000", None, None]
-    lists = spark.createDataFrame([("['1']",), ("[]",), ("['1', '2']",), ("[1,2]",), ("",), (None,)], "v string")
+    lists = spark.createDataFrame([("['1']",), ("[]",), ("['1', '2']",), ("[1,2]",), ("[0105,22]",), ("",), (None,)], "v string")
     got = [r[0] for r in lists.select(parse_list_text("v")).collect()]
-    assert got == [["1"], [], ["1", "2"], ["1", "2"], None, None]
-    dates = spark.createDataFrame([("2024-01-02",), ("2024-02-30",), ("2024-1-2",), ("2024-01-02 10:00:00",), ("",)], "v string")
+    assert got == [["1"], [], ["1", "2"], ["1", "2"], ["0105", "22"], None, None]
+    dates = spark.createDataFrame([("2024-01-02",), ("2024-02-30",), ("2024-1-2",), ("2024-01-02 10:00:00",), ("2024-01-02\n",), ("",)], "v string")
     got = [r[0] for r in dates.select(parse_iso_date("v")).collect()]
-    assert [str(x) if x else None for x in got] == ["2024-01-02", None, None, None, None]
+    assert [str(x) if x else None for x in got] == ["2024-01-02", None, None, None, None, None]
 
 
 def test_recommender_rules(spark):
@@ -82,6 +82,7 @@ def test_nested_select_and_drop(spark):
     )
     assert dropped.schema.simpleString() == kept.schema.simpleString()
     assert dropped.collect() == kept.collect()
+    assert nested.drop_paths(records, ["sale", "sale.sale_id"]).columns == ["line", "dates"]
     try:
         nested.drop_paths(records, ["nope.x"])
         raise AssertionError("an unknown parent must fail")
@@ -90,13 +91,13 @@ def test_nested_select_and_drop(spark):
 
 
 def test_skew_buckets_match_brute_force(spark):
-    rows = [("017", f"{i:012d}", str(i % 7)) for i in range(2500)] + [("002", "000000000001", None)]
+    rows = [("017", f"{i:012d}", str(i % 7)) for i in range(2500)] + [("002", "000000000001", None), (None, "1", "1")]
     df = spark.createDataFrame(rows, "store_id string, sale_id string, product_id string")
     got = {(r[0], r[1]): r[2] for r in skew.skew_buckets(df, 1000).collect()}
     expected: dict = {}
-    sizes = {"017": 2500, "002": 1}
+    sizes = {"017": 2500, "002": 1, None: 1}
     for s, sale, p in rows:
-        u = int(hashlib.md5(f"{s}|{sale}|{p or ''}".encode()).hexdigest()[:8], 16) / 2**32
+        u = int(hashlib.md5(f"{s or ''}|{sale}|{p or ''}".encode()).hexdigest()[:8], 16) / 2**32
         b = math.floor(u * sizes[s] / 1000)
         expected[(s, b)] = expected.get((s, b), 0) + 1
     assert got == expected
@@ -212,10 +213,22 @@ def test_single_refresh_step_reads_only_finished_tables(spark, small, scratch):
     from tillroll.plans import refresh
 
     lake_root = f"{scratch}/lake"
-    refresh.run_layered_refresh(spark, small, lake_root, steps=["products"])
+    refresh.run_layered_refresh(spark, small, lake_root, {}, steps=["products"])
     lk = refresh.Lake(lake_root)
     assert lk.read(spark, "products").count() > 0
     with pytest.raises(FileNotFoundError):
         refresh.refresh_customer_products(spark, lk)
     with pytest.raises(ValueError):
-        refresh.run_layered_refresh(spark, small, lake_root, steps=["nope"])
+        refresh.run_layered_refresh(spark, small, lake_root, {}, steps=["nope"])
+
+
+def test_every_landed_line_gives_a_row(spark, scratch):
+    from tillroll.sources import landing
+
+    lines = [landing.HEADER, "001;;;;9;7;2;0;2;1;2024-01-02;2024-01-03", "", '"001";5;short', "001;;;;9;8;1,5;0;2;1;;;extra"]
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    table = spark.createDataFrame([("a", i, text) for i, text in enumerate(lines, 1)], "file_name string, line_number int, line string")
+    read, parsed = landing.read_landing_csv(spark, scratch).collect(), landing.parse_landing_lines(table).collect()
+    assert read == parsed and len(read) == 4
+    assert [r.product_id for r in read] == ["7", None, None, "8"] and read[3].gross_price is None

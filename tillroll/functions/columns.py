@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Text that looks exactly like yyyy-MM-dd; anything else is not a date.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -40,11 +40,13 @@ def parse_list_text(c: ColumnOrName) -> Column:
     """Read a list literal such as ``['1005','2022']`` into ``array<string>``.
 
     Single or double quotes are both accepted, blanks around elements are
-    ignored and unquoted numbers become their text, so ``['1005', '2022']``
-    and ``[1005,2022]`` give the same array. ``[]`` gives an empty array;
+    ignored and unquoted numbers become their text, leading zeros included, so
+    ``['1005', '2022']`` and ``[1005,2022]`` give the same array. ``[]`` gives an empty array;
     NULL, empty text and text that is not a list give NULL.
     """
-    return F.from_json(_col(c), "array<string>", {"allowSingleQuotes": "true"})
+    bare = F.regexp_replace(_col(c), "([0-9]+)", "'$1'")
+    text = F.when(_col(c).rlike(r"\A[\[\]0-9, ]*\z"), bare).otherwise(_col(c))
+    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true"})
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:

@@ -61,18 +61,19 @@ def _nearest(centres: list[list[float]]) -> Column:
     return choice
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 50) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Five behavioural segments by recency, frequency and spend.
 
     KMeans gives the starting centres; Lloyd steps then repeat (assign to the
     nearest segment mean, recompute the means) until no customer moves, so
-    every customer ends nearest to its own segment's mean."""
+    every customer ends nearest to its own segment's mean. Each step brings
+    customers closer to their means, so the steps end."""
     feats = materialize(segment_features(rfm))
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = feats.withColumn("segment", _nearest(centres))
-    for _ in range(max_refinements):
+    while True:
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
         by_segment = {r["segment"]: [r[c] for c in SEGMENT_FEATURES] for r in means}
         new_centres = [by_segment.get(i, centres[i]) for i in range(k)]

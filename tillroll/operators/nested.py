@@ -150,8 +150,10 @@ def _check_parents(dtype: T.DataType, tree: dict, where: str) -> None:
 
 def drop_paths(df: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Remove the given dotted paths. An unknown leaf under a known parent is
-    ignored; a path through an unknown parent is an error."""
-    tree = _path_tree(paths)
+    ignored; a path through an unknown parent is an error. A field named
+    together with one of its children goes as a whole."""
+    inside = lambda path: any(path.startswith(f"{other}.") for other in paths)
+    tree = _path_tree([path for path in paths if not inside(path)])
     _check_parents(df.schema, tree, "")
     cols = []
     for f in df.schema.fields:

@@ -78,14 +78,17 @@ def price_checks(raw_sales: DataFrame) -> DataFrame:
 def replay_audit(typed_sales: DataFrame) -> DataFrame:
     """Sale lines received more than once: versions, exact copies and how
     their dates differ."""
-    whole_row = F.struct(*[F.col(c) for c in SALE_COLUMNS])
+    dates = lambda name: F.size(F.collect_set(name)).cast("long").alias(f"{name}s")
     return (
-        typed_sales.groupBy(*SALE_KEY)
+        typed_sales.groupBy(*SALE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(*SALE_KEY)
         .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.count_distinct(whole_row).alias("distinct_rows"),
-            F.count_distinct("processing_date").alias("processing_dates"),
-            F.count_distinct("purchase_date").alias("purchase_dates"),
+            F.sum("copies").alias("versions"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            # As many as there are calendar days at most.
+            dates("processing_date"),
+            dates("purchase_date"),
             F.min("processing_date").alias("first_processing"),
             F.max("processing_date").alias("last_processing"),
         )

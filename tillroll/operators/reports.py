@@ -34,13 +34,18 @@ def identified(latest: DataFrame) -> DataFrame:
 
 def store_daily_sales(latest: DataFrame) -> DataFrame:
     """Receipts, lines, buyers, anonymous lines, kg and revenue per store day."""
-    return dated(latest).groupBy("store_id", "purchase_date").agg(
+    # Distinct counts copy their input, so receipts are summed up first.
+    receipts = dated(latest).groupBy("store_id", "purchase_date", "sale_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity_kg").alias("kg"), F.sum(revenue()).alias("revenue")
+    )
+    anonymous = F.when(F.col("customer_id").isNull(), F.col("lines")).otherwise(0)
+    return receipts.groupBy("store_id", "purchase_date").agg(
         F.count_distinct("sale_id").alias("receipts"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.count_distinct("customer_id").alias("customers"),
-        _count_if(F.col("customer_id").isNull()).alias("anonymous_lines"),
-        F.sum("quantity_kg").alias("kg"),
-        F.sum(revenue()).alias("revenue"),
+        F.sum(anonymous).alias("anonymous_lines"),
+        F.sum("kg").alias("kg"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
@@ -453,7 +458,7 @@ def revenue_anomalies(daily: DataFrame, days: int = 28, min_days: int = 20, thre
         F.count("revenue").over(w).alias("n"),
         F.avg("revenue").over(w).alias("mean"),
         F.stddev_pop("revenue").over(w).alias("std"),
-    ).withColumn("z", (F.col("revenue") - F.col("mean")) / F.col("std"))
+    ).withColumn("z", ratio(F.col("revenue") - F.col("mean"), "std"))
     return scored.where(
         (F.col("n") >= min_days) & (F.col("std") > 0) & (F.abs("z") >= threshold)
     ).select("store_id", "purchase_date", "revenue", "mean", "std", "z")

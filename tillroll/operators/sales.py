@@ -12,6 +12,31 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import line_value
 
 
+def purchases(latest: DataFrame) -> DataFrame:
+    """One row per store, customer (NULL for anonymous) and product, from
+    which both silver tables follow without another pass over the lines."""
+    return latest.groupBy("store_id", "customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity_kg").alias("total_kg"),
+        F.sum(line_value("net_price", "quantity_kg")).alias("revenue"),
+    )
+
+
+def customer_products_of(bought: DataFrame) -> DataFrame:
+    """:func:`customer_products` from :func:`purchases`."""
+    return bought.where(F.col("customer_id").isNotNull()).drop("revenue")
+
+
+def store_products_of(bought: DataFrame) -> DataFrame:
+    """:func:`store_products` from :func:`purchases`, where a customer has one row."""
+    return bought.groupBy("store_id", "product_id").agg(
+        F.sum("line_count").alias("line_count"),
+        F.count("customer_id").alias("distinct_customers"),
+        F.sum("total_kg").alias("total_kg"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
 def customer_products(latest: DataFrame) -> DataFrame:
     """Per store, identified customer and product: purchase lines and kg.
 

@@ -29,12 +29,12 @@ def key_fraction(*cols: str) -> Column:
 def with_skew_bucket(df: DataFrame, group: str, target_rows: int, key: list[str] | None = None) -> DataFrame:
     """Add ``bucket`` so each value of ``group`` splits into buckets of about
     ``target_rows`` rows."""
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("__group_rows"))
+    counts = df.groupBy(F.col(group).alias("__group")).agg(F.count(F.lit(1)).alias("__group_rows"))
     u = key_fraction(*(key or SALE_KEY))
     return (
-        df.join(counts, group)
+        df.join(counts, F.col(group).eqNullSafe(F.col("__group")))
         .withColumn("bucket", F.floor(u * F.col("__group_rows") / F.lit(int(target_rows))).cast("int"))
-        .drop("__group_rows")
+        .drop("__group", "__group_rows")
     )
 
 

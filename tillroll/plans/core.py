@@ -76,12 +76,10 @@ def bestsellers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def silver_inputs(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame]:
-    """Customer-products and store-products from one materialized pass of
-    latest sales; the recommender reads the history twice, so it is stored
-    once instead of being recomputed from the raw feed."""
-    latest = materialize(latest_sales(spark, raw_root))
-    history = materialize(sales.customer_products(latest))
-    return history, sales.store_products(latest)
+    """Customer-products and store-products from one pass over latest sales;
+    only what each customer bought is stored, not the lines."""
+    bought = materialize(sales.purchases(latest_sales(spark, raw_root)))
+    return sales.customer_products_of(bought), sales.store_products_of(bought)
 
 
 def candidate_products(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -43,12 +43,6 @@ SALES_SCHEMA = T.StructType(
     + [T.StructField(c, T.DateType()) for c in SALE_DATE_COLUMNS]
 )
 
-# A landing file holds every field as text; typing happens after reading, so
-# a bad number never shifts or drops its neighbours.
-LANDING_TEXT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in SALE_COLUMNS]
-)
-
 CATEGORIES_SCHEMA = T.StructType(
     [
         T.StructField("category_id", T.StringType()),
