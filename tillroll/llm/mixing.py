@@ -32,15 +32,18 @@ TOLERANCE, EASE = 1e-6, 1e-5
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+    blank = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t\r", "   ")
+    return F.array_remove(F.split(blank, " "), "")
 
 
 def _featured(docs: DataFrame, words: str, features: str) -> DataFrame:
     """Hashed presence of words and of their last three characters."""
     terms = free_name(docs, "terms")
-    ends = F.transform(words, lambda w: F.concat(F.lit("*"), F.right(w, F.lit(3))))
+    once = free_name(docs, "once")
+    docs = docs.withColumn(once, F.array_distinct(words))
+    ends = F.array_distinct(F.transform(once, lambda w: F.concat(F.lit("*"), F.right(w, F.lit(3)))))
     hashing = HashingTF(inputCol=terms, outputCol=features, numFeatures=BUCKETS, binary=True)
-    return hashing.transform(docs.withColumn(terms, F.concat(words, ends))).drop(terms)
+    return hashing.transform(docs.withColumn(terms, F.concat(once, ends))).drop(terms, once)
 
 
 def with_domains(docs: DataFrame, labels: DataFrame, domains: list[str], tokens: str, shares: str) -> DataFrame:
