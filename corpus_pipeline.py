@@ -46,9 +46,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Choose how often to use each document; unused ones go."""
+    """Give each document the ``rate`` at which training should draw it; those
+    that it should never draw go."""
     labels = label_domains(read_table(spark, root, "labels"))
-    return mix_documents(docs, labels, TARGETS).where("copies > 0")
+    return mix_documents(docs, labels, TARGETS).where("rate > 0").drop("copies")
 
 
 STAGES = [

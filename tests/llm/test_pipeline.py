@@ -30,5 +30,5 @@ def test_pipeline(spark, scratch):
     assert notice in left[101] and notice not in left[102]
     assert leak not in left[103] and len(left[103]) > 500
     mixed = corpus_pipeline.run(spark, scratch)
-    assert {"rate", "copies", *columns} <= set(mixed.columns)
-    assert 0 < mixed.count() <= len(left)
+    assert {"rate", *columns} <= set(mixed.columns)
+    assert {r.doc_id for r in mixed.collect()} >= set(range(60))
