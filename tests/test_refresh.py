@@ -68,11 +68,12 @@ def test_touched_stores_equal_a_rebuild(spark, raw, scratch):
     first, second = sales_of(spark, *FIRST), sales_of(spark, *SECOND)
     refresh.run_layered_refresh(spark, raw, f"{scratch}/whole", {"1": first, "2": second})
     refresh.run_layered_refresh(spark, raw, f"{scratch}/parts", {"1": first})
-    other = f"{scratch}/parts/silver/latest_sales/store_id=002"
-    before = sorted(os.listdir(f"{other}/purchase_date={DAY}"))
+    latest = refresh.Lake(f"{scratch}/parts").path("latest_sales")
+    other = f"{latest}/store_id=002/purchase_date={DAY}"
+    before = sorted(os.listdir(other))
     incremental.load_delivery(spark, raw, refresh.Lake(f"{scratch}/parts"), "2", second)
     assert_equal_lakes(spark, f"{scratch}/parts", f"{scratch}/whole")
-    assert sorted(os.listdir(f"{other}/purchase_date={DAY}")) == before
+    assert sorted(os.listdir(other)) == before
     # Up to date, so another refresh has nothing to build.
     assert all(refresh.is_current(spark, t, raw, refresh.Lake(f"{scratch}/parts")) for t in SILVER_AND_GOLD)
 

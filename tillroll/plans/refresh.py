@@ -325,19 +325,6 @@ def refresh_restart(spark: SparkSession, raw_root: str) -> DataFrame:
     return table_sizes(spark, lake_root)
 
 
-def next_delivery_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Three deliveries, each with a refresh of its own, and the last one sent
-    again; the product metrics after that."""
-    lk = Lake(run_folder(spark, "lake"))
-    sources = both_sources(spark, raw_root)
-    early = F.coalesce(F.col("processing_date") < F.lit("2024-12-01").cast("date"), F.lit(True))
-    feed = sources["sale_feed"]
-    deliveries = [("until-november", feed.where(early)), ("december", feed.where(~early)), ("landing", sources["sale_csv"])]
-    for name, lines in [*deliveries, deliveries[-1]]:
-        run_layered_refresh(spark, raw_root, lk.root, {name: lines})
-    return lk.read(spark, "product_metrics")
-
-
 def delivery_control_totals(spark: SparkSession, raw_root: str, total: Sequence[str] = ("net_price", "quantity_kg")) -> DataFrame:
     """Load each processing month as a delivery of its own; report its totals
     and the size of bronze sales after it."""

@@ -21,6 +21,9 @@ import hashlib
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from operator import and_
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -205,24 +208,39 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     _touch(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS}")
 
 
+def _contents(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per partition with its row count and the sum of its rows' hashes."""
+    rows = F.xxhash64(*sorted(df.columns)).cast("decimal(38, 0)")
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(rows).alias("hashes"))
+
+
 def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], scope: Column) -> None:
     """Replace all rows of a table within ``scope``, a condition on ``keys``.
 
-    Partitions outside it stay untouched. Those that lose all their rows get
-    an empty file. ``df`` is read twice, so it should be stored."""
+    Only partitions whose rows change are written; those that lose all their
+    rows get an empty file. ``df`` is read twice, so it should be stored."""
     spark = df.sparkSession
     emptied: list = []
+    changed = df
     if path_exists(spark, path):
-        schema = T.StructType([df.schema[k] for k in keys])
-        there = read_table(spark, path, df.schema).where(scope).select(*schema.fieldNames())
+        old = _contents(read_table(spark, path, df.schema).where(scope), keys)
+        new = _contents(df, keys)
         # At most one row for each partition of the table.
-        emptied = there.distinct().subtract(df.select(*keys)).collect()
-    overwrite_partitions(df, path, keys)
-    nothing = df.drop(*keys).limit(0).coalesce(1)
-    for values in emptied:
+        emptied = old.select(*keys).subtract(new.select(*keys)).collect()
+        differ = new.subtract(old).select(*(F.col(k).alias(f"new_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+        changed = df.join(differ, reduce(and_, same), "left_semi")
+    overwrite_partitions(changed, path, keys)
+    nothing = spark.createDataFrame([], df.drop(*keys).schema)
+
+    def empty(values: Sequence) -> None:
         folder = "/".join(f"{k}={NO_VALUE if v is None else quote(str(v), safe=' ')}" for k, v in zip(keys, values))
         nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
 
+    # Tiny writes that mostly wait for the file system.
+    with ThreadPool(16) as pool:
+        pool.map(empty, emptied)
+
 
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append to a partitioned table; NULL keys land in the default partition."""
