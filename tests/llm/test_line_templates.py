@@ -38,5 +38,16 @@ def test_many_lines_and_first_and_last(spark):
     assert texts == {1: rows[0][1], 2: "\n".join(lines[1::2])}
 
 
+def test_edits_spare_only_their_sentences(spark):
+    # Invented sentences of seven words, the first one short.
+    names = "ash bay cod dew elm fir gum hay ivy jay kit log".split()
+    said = ["Oh no.", *(f"The {a} went with {a} to {b}." for a, b in zip(names, names[::-1]))]
+    edited = [*said[:3], "An own sentence was put in here.", *said[4:9], "One more stands at this place instead.", *said[10:]]
+    rows = [(1, " ".join(said), "", ""), (2, f"top\n{' '.join(edited)}\nend", "", ""), (3, " ".join(said), "", "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    report = {r.doc_id: (r.text, r.n_dropped) for r in boilerplate_report(docs).collect()}
+    assert report == {1: (rows[0][1], 0), 2: (f"top\n{edited[3]} {edited[9]}\nend", 0), 3: ("", 1)}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0

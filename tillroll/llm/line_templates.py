@@ -4,11 +4,14 @@ Every line runs down a tree of fixed depth: its number of words, its first
 words, then the rest, in which words with a digit and one stretch of the line
 may vary. A line's leaves are thus the templates it can belong to. A template
 found in several documents is boilerplate; it stays in the document with the
-smallest doc_id and is dropped from the others.
+smallest doc_id and is dropped from the others. Long lines go down the tree
+sentence by sentence, so that an edit only spares its own sentence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ LEAST_WORDS = 5
 LEADING, PARTS = 2, 5
 #: Shorter lines have no stretch that may vary.
 LEAST_VARYING = 12
+#: Lines with so many blanks are compared by sentence.
+LONG = 40
+#: The blank before a sentence. One of under five words belongs to the sentence before it.
+SENTENCE = r" (?<=[.!?][\"')\u201d]? )(?=(?:[^ ]*[^ .!?] ){4})"
 
 
 def masked_words(line: Column) -> Column:
@@ -44,31 +51,55 @@ def template_keys(words: Column) -> Column:
     return F.when(n >= LEAST_WORDS, keys)
 
 
-def _without(lines: Column, dropped: Column) -> Column:
-    """``lines`` without the sorted positions ``dropped`` (from 0): the runs between them."""
-    ends = F.concat(F.array(F.lit(-1)), dropped, F.array(F.size(lines)))
-    runs = F.zip_with(F.slice(ends, F.lit(1), F.size(ends) - 1), F.slice(ends, F.lit(2), F.size(ends) - 1), lambda a, b: F.slice(lines, a + 2, b - a - 1))
-    return F.flatten(runs)
+def sentences(line: Column) -> Column:
+    """The parts of a line that are compared, which blanks join: one unless it is long."""
+    # The first words stay together, so that a short first sentence isn't alone.
+    head = F.substring_index(line, " ", LEAST_WORDS - 1)
+    rest = F.split(F.substr(line, F.length(head) + 1), SENTENCE)
+    parts = F.concat(F.array(F.concat(head, rest[0])), F.slice(rest, F.lit(2), F.size(rest)))
+    return F.when(F.length(line) - F.length(F.replace(line, F.lit(" "))) >= LONG, parts).otherwise(F.array(line))
+
+
+def _between(items: Column, cuts: Column, position: Callable[[Column], Column], left: Callable[[Column], Column]) -> Column:
+    """``items`` with the one at the ``position`` (from 0) of each of the sorted ``cuts`` replaced by what is ``left`` of it."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: position(c) + 1))
+    ends = F.concat(F.transform(cuts, position), F.array(F.size(items)))
+    runs = F.zip_with(starts, ends, lambda a, b: F.slice(items, a + 1, b - a))
+    return F.flatten(F.zip_with(runs, F.transform(cuts, left), lambda run, rest: F.concat(run, F.coalesce(rest, F.array().cast("array<string>")))))
+
+
+def _remaining(lines: Column, cuts: Column) -> Column:
+    """``lines`` without the sentences in ``cuts``, and without lines that have no other."""
+    nothing = F.array().cast("array<string>")
+
+    def left(cut: Column) -> Column:
+        parts = _between(sentences(lines[cut["line"]]), cut["parts"], lambda p: p, lambda p: nothing)
+        return F.when(F.size(parts) > 0, F.array(F.array_join(parts, " "))).otherwise(nothing)
+
+    return _between(lines, cuts, lambda c: c["line"], left)
 
 
 def _cleaned(docs: DataFrame, dropped: str) -> DataFrame:
-    """``docs`` without boilerplate in ``text``, and the dropped line numbers."""
-    own = free_name(docs, "own")
+    """``docs`` without boilerplate in ``text``, and the number of dropped lines."""
+    own, cuts, left = (free_name(docs, name) for name in ("own", "cuts", "left"))
     named = docs.withColumn(own, F.xxhash64("doc_id", "text"))
     # Rows without an id come last and count as one document.
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     lines = named.select(F.col(own).alias("own"), doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = lines.select("own", "doc", "line", masked_words(F.col("content")).alias("words"))
-    leaves = words.select("own", "doc", "line", F.explode(template_keys(F.col("words"))).alias("template"))
+    parts = lines.select("own", "doc", "line", F.posexplode(sentences(F.col("content"))).alias("part", "content"))
+    words = parts.select("own", "doc", "line", "part", masked_words(F.col("content")).alias("words"))
+    leaves = words.select("own", "doc", "line", "part", F.explode(template_keys(F.col("words"))).alias("template"))
     shared = leaves.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    places = leaves.join(shared, "template").where("doc > first").groupBy("own").agg(F.array_sort(F.collect_set("line")).alias("places"))
-    places = places.select(F.col("own").alias(own), F.col("places").alias(dropped))
-    text = F.when(F.isnull(dropped), F.col("text")).otherwise(F.array_join(_without(F.split("text", "\n"), F.col(dropped)), "\n"))
-    return named.join(places, own, "left").withColumn("text", text).drop(own)
+    places = leaves.join(shared, "template").where("doc > first").groupBy("own", "line").agg(F.array_sort(F.collect_set("part")).alias("parts"))
+    places = places.groupBy(F.col("own").alias(own)).agg(F.array_sort(F.collect_list(F.struct("line", "parts"))).alias(cuts))
+    lines = F.split("text", "\n")
+    cleaned = named.join(places, own, "left").withColumn(left, F.when(F.isnotnull(cuts), _remaining(lines, F.col(cuts))))
+    n_dropped = F.coalesce(F.size(lines) - F.when(F.isnotnull(left), F.size(left)), F.lit(0))
+    return cleaned.withColumn(dropped, n_dropped).withColumn("text", F.coalesce(F.array_join(left, "\n"), "text")).drop(own, cuts, left)
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
-    """``docs`` with lines of recurring templates dropped from ``text``.
+    """``docs`` with lines, and sentences of long lines, of recurring templates dropped from ``text``.
 
     All rows and columns stay; a text may become empty. Lines repeated within
     one document only, and lines under five words, stay. Rows that share a
@@ -78,11 +109,11 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate_report(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``; null text has no line."""
+    """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``,
+    the lines of which nothing is left; null text has no line."""
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     counted = docs.select("doc_id", "text", F.when(F.isnull("text"), 0).otherwise(n_lines).cast("long").alias("n_lines"))
-    n_dropped = F.when(F.isnull("dropped"), 0).otherwise(F.size("dropped"))
-    return _cleaned(counted, "dropped").select("doc_id", "text", "n_lines", n_dropped.cast("long").alias("n_dropped"))
+    return _cleaned(counted, "dropped").select("doc_id", "text", "n_lines", F.col("dropped").cast("long").alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
