@@ -49,5 +49,14 @@ def test_edits_spare_only_their_sentences(spark):
     assert report == {1: (rows[0][1], 0), 2: (f"top\n{edited[3]} {edited[9]}\nend", 0), 3: ("", 1)}
 
 
+def test_rows_of_numbers_are_not_templates(spark):
+    # Invented table rows; only the last one is the same in both documents.
+    wide = "Sales in the north region total " + " ".join("{}" for _ in range(12))
+    table = lambda k: "\n".join([f"{k} 2 3 4 5", f"| {k} | 7 | 8 | 9 |", wide.format(*range(k, k + 8), 1, 2, 3, 4).replace("total", f"sum{k}"), "6 7 8 9 10"])
+    rows = [(1, table(1), "", ""), (2, table(50), "", "")]
+    texts = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert texts == {1: table(1), 2: table(50).removesuffix("\n6 7 8 9 10")}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0

@@ -2,7 +2,7 @@
 
 Every line runs down a tree of fixed depth: its number of words, its first
 words, then the rest, in which words with a digit and one stretch of the line
-may vary. A line's leaves are thus the templates it can belong to. A template
+may vary if enough fixed words remain. A line's leaves are thus the templates it can belong to. A template
 found in several documents is boilerplate; it stays in the document with the
 smallest doc_id and is dropped from the others. Long lines go down the tree
 sentence by sentence, so that an edit only spares its own sentence.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, read_table
 
-#: Shorter lines are too common to tell boilerplate from chance.
+#: Lines with fewer words are too common to tell boilerplate from chance, and so
+#: are templates with fewer fixed words.
 LEAST_WORDS = 5
 #: First words that never vary, and the equal parts of the rest. A stretch that
 #: may vary is two parts in a row.
@@ -30,33 +31,48 @@ LONG = 40
 SENTENCE = r" (?<=[.!?][\"')\u201d]? )(?=(?:[^ ]*[^ .!?] ){4})"
 
 
-def masked_words(line: Column) -> Column:
-    """The words of a line, those with a digit as ``<*>``."""
-    digits = F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")
-    return F.split(F.trim(F.when(line.rlike("[0-9]"), digits).otherwise(line)), " ")
+def _has_fixed(text: Column) -> Column:
+    """Whether enough words, and at least half, are fixed: with a letter and without a digit."""
+    fixed = F.regexp_count(text, F.lit(r"(?<![^ ])[^ 0-9]*\p{L}[^ 0-9]*(?![^ ])"))
+    return (fixed >= LEAST_WORDS) & (2 * fixed > F.length(text) - F.length(F.replace(text, F.lit(" "))))
 
 
-def template_keys(words: Column) -> Column:
-    """Hashes of the templates a line can belong to; none for a short line."""
+def masked_words(line: Column, digits: Column) -> Column:
+    """The words of a line, those with a digit as ``<*>`` if enough others remain."""
+    masked = F.when(_has_fixed(line), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
+    return F.split(F.trim(F.when(digits, masked).otherwise(line)), " ")
+
+
+def template_keys(words: Column, digits: Column) -> Column:
+    """Hashes of the templates a line can belong to; none for a short line.
+
+    Where the line has ``digits``, a template needs enough fixed words beside
+    the stretch that may vary; others are null."""
     n = F.size(words)
     size = F.ceil((n - LEADING) / PARTS).cast("int")
     start = lambda i: F.lit(LEADING + 1) + size * i
 
     def varying(i: int) -> Column:
+        first = F.slice(words, F.lit(1), F.least(start(i) - 1, n))
         rest = F.slice(words, F.least(start(i + 2), n + 1), n)
-        return F.xxhash64(n, F.lit(i), F.slice(words, F.lit(1), F.least(start(i) - 1, n)), rest)
+        return F.when(~digits | _has_fixed(F.array_join(F.concat(first, rest), " ")), F.xxhash64(n, F.lit(i), first, rest))
 
     whole = F.array(F.xxhash64(n, words))
     keys = F.when(n < LEAST_VARYING, whole).otherwise(F.array(F.xxhash64(n, words), *map(varying, range(PARTS - 1))))
     return F.when(n >= LEAST_WORDS, keys)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a ``value`` that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def sentences(line: Column) -> Column:
     """The parts of a line that are compared, which blanks join: one unless it is long."""
     # The first words stay together, so that a short first sentence isn't alone.
     head = F.substring_index(line, " ", LEAST_WORDS - 1)
     rest = F.split(F.substr(line, F.length(head) + 1), SENTENCE)
-    parts = F.concat(F.array(F.concat(head, rest[0])), F.slice(rest, F.lit(2), F.size(rest)))
+    parts = _once(rest, lambda found: F.concat(F.array(F.concat(head, found[0])), F.slice(found, F.lit(2), F.size(found))))
     return F.when(F.length(line) - F.length(F.replace(line, F.lit(" "))) >= LONG, parts).otherwise(F.array(line))
 
 
@@ -73,8 +89,8 @@ def _remaining(lines: Column, cuts: Column) -> Column:
     nothing = F.array().cast("array<string>")
 
     def left(cut: Column) -> Column:
-        parts = _between(sentences(lines[cut["line"]]), cut["parts"], lambda p: p, lambda p: nothing)
-        return F.when(F.size(parts) > 0, F.array(F.array_join(parts, " "))).otherwise(nothing)
+        parts = _once(sentences(lines[cut["line"]]), lambda found: _between(found, cut["parts"], lambda p: p, lambda p: nothing))
+        return _once(parts, lambda rest: F.when(F.size(rest) > 0, F.array(F.array_join(rest, " "))).otherwise(nothing))
 
     return _between(lines, cuts, lambda c: c["line"], left)
 
@@ -87,13 +103,14 @@ def _cleaned(docs: DataFrame, dropped: str) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     lines = named.select(F.col(own).alias("own"), doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     parts = lines.select("own", "doc", "line", F.posexplode(sentences(F.col("content"))).alias("part", "content"))
-    words = parts.select("own", "doc", "line", "part", masked_words(F.col("content")).alias("words"))
-    leaves = words.select("own", "doc", "line", "part", F.explode(template_keys(F.col("words"))).alias("template"))
+    parts = parts.withColumn("digits", F.col("content").rlike("[0-9]"))
+    words = parts.select("own", "doc", "line", "part", masked_words(F.col("content"), F.col("digits")).alias("words"), "digits")
+    leaves = words.select("own", "doc", "line", "part", F.explode(template_keys(F.col("words"), F.col("digits"))).alias("template")).where("template IS NOT NULL")
     shared = leaves.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = leaves.join(shared, "template").where("doc > first").groupBy("own", "line").agg(F.array_sort(F.collect_set("part")).alias("parts"))
     places = places.groupBy(F.col("own").alias(own)).agg(F.array_sort(F.collect_list(F.struct("line", "parts"))).alias(cuts))
     lines = F.split("text", "\n")
-    cleaned = named.join(places, own, "left").withColumn(left, F.when(F.isnotnull(cuts), _remaining(lines, F.col(cuts))))
+    cleaned = named.join(places, own, "left").withColumn(left, F.when(F.isnotnull(cuts), _once(lines, lambda found: _remaining(found, F.col(cuts)))))
     n_dropped = F.coalesce(F.size(lines) - F.when(F.isnotnull(left), F.size(left)), F.lit(0))
     return cleaned.withColumn(dropped, n_dropped).withColumn("text", F.coalesce(F.array_join(left, "\n"), "text")).drop(own, cuts, left)
 
