@@ -46,6 +46,19 @@ def test_toxicity_of_unseen_texts(spark):
     assert found[1000].predicted == found[1001].predicted == 0
 
 
+def test_sampling_keeps_label_frequencies(spark):
+    # An invented word that is in most toxic texts, but in as many others.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        toxic = int(i % 20 == 0)
+        weak = rng.random() < (0.8 if toxic else 0.05)
+        rows.append((i, prose(rng, "aa", 20) + " grobian" * weak, "aa", toxic, None))
+    docs = spark.createDataFrame(rows, LABELLED)
+    means = [score_toxicity(docs, docs, sample=n).agg({"score": "avg"}).first()[0] for n in (3000, 150)]
+    assert abs(means[0] - means[1]) < 0.03
+
+
 def test_repeated_voters_count_once():
     rng = np.random.default_rng(0)
     truth = (rng.random(2000) < 0.3).astype(np.float32)

@@ -62,25 +62,28 @@ def choose_terms(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[s
     return voters, [t for t, _ in common]
 
 
-def label_probabilities(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_probabilities(votes: np.ndarray, start: np.ndarray, rounds: int = 20, counts: np.ndarray | None = None) -> np.ndarray:
     """Probability that each text is toxic, given the votes.
 
     Expectation maximisation from the probabilities ``start``, over how often
     each voter speaks up in toxic and in other texts. Silence is no evidence,
     since most voters know one language only. A voter whose votes correlate
     with others' within the two groups counts for less: its weight is one over
-    the sum of its squared correlations, its own included.
+    the sum of its squared correlations, its own included. ``counts`` says how
+    many texts each one stands for.
     """
     toxic, spoken = start.astype(np.float32), votes.any(1)
+    counts = np.ones(len(votes), np.float32) if counts is None else counts.astype(np.float32)
     for _ in range(rounds if votes.size else 0):
-        size = np.array([(1 - toxic).sum(), toxic.sum()])[:, None]
-        rates = (np.stack(((1 - toxic) @ votes, toxic @ votes)) + 0.5) / (size + 1)
+        groups = np.stack(((1 - toxic) * counts, toxic * counts))
+        rates = (groups @ votes + 0.5) / (groups.sum(1)[:, None] + 1)
         rest = votes - ((1 - toxic)[:, None] * rates[0] + toxic[:, None] * rates[1]).astype(np.float32)
-        spread = rest.T @ rest / len(votes)
+        spread = (rest * counts[:, None]).T @ rest / counts.sum()
         scale = np.sqrt(np.diag(spread)) + 1e-9
         weight = 1 / np.maximum(1, ((spread / np.outer(scale, scale)) ** 2).sum(1))
-        prior = np.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3))
-        silent = toxic[~spoken].mean() if not spoken.all() else 0.0
+        share = np.average(toxic, weights=counts)
+        prior = np.log((share + 1e-3) / (1 - share + 1e-3))
+        silent = np.average(toxic[~spoken], weights=counts[~spoken]) if not spoken.all() else 0.0
         toxic = np.where(spoken, sigmoid(prior + votes @ (weight * np.log(rates[1] / rates[0]))), silent).astype(np.float32)
     return toxic
 
@@ -98,17 +101,22 @@ class ToxicityModel:
         return float(sigmoid(np.float64(self.bias + sum(self.weights[t] for t in sorted(terms_of(text or "", self.weights.keys()))))))
 
 
-def train(rows: list[tuple[str, int]], steps: int = 400) -> ToxicityModel:
+def train(rows: list[tuple[str, int]], steps: int = 400, known: dict[int, int] | None = None) -> ToxicityModel:
     """Fit voters, their reliability and the classifier on (text, label) rows.
 
+    ``known`` has the number of all texts by label, of which the rows are a
+    sample; rows are weighted to restore these frequencies.
     A tenth as many empty texts are added as not toxic, so that a text without
     known terms scores low."""
+    sizes = Counter(y for _, y in rows)
+    counts = np.array([known[y] / sizes[y] if known else 1.0 for _, y in rows])
+    counts = np.append(counts / counts.mean() if rows else counts, np.ones(len(rows) // 10)).astype(np.float32)
     rows = rows + [("", 0)] * (len(rows) // 10)
     texts, labels = [t for t, _ in rows], np.array([y for _, y in rows], np.float32)
     if not labels.any():
         return ToxicityModel({}, -5.0)
     voters, common = choose_terms(texts, labels)
-    target = label_probabilities(presence(texts, voters), labels)
+    target = label_probabilities(presence(texts, voters), labels, counts=counts)
     terms = sorted({*voters, *common})
     found = presence(texts, terms)
     weights, speed = np.zeros(len(terms), np.float32), np.full(len(terms), 1e-6, np.float32)
@@ -116,7 +124,7 @@ def train(rows: list[tuple[str, int]], steps: int = 400) -> ToxicityModel:
     # Common words have to earn their weight; else they explain single texts by luck.
     penalty = np.where(np.isin(terms, voters), 1e-5, PENALTY).astype(np.float32)
     for _ in range(steps):
-        error = (sigmoid(found @ weights + bias) - target).astype(np.float32)
+        error = (counts * (sigmoid(found @ weights + bias) - target)).astype(np.float32)
         slope, bias_slope = error @ found / len(rows) + penalty * weights, float(error.mean())
         speed, bias_speed = speed + slope**2, bias_speed + bias_slope**2
         weights -= (0.3 * slope / np.sqrt(speed)).astype(np.float32)
@@ -128,12 +136,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, s
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (0 or 1) for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; the documents of up to ``sample``
-    rows per label are used to fit the model. Null and empty texts get the
+    rows per label are used to fit the model, weighted by how common each label is. Null and empty texts get the
     score of a text without any known term.
     """
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     rows = texts.join(labelled_sample(labels, "doc_id", "toxic", sample), "doc_id").select("text", "toxic")
-    model = train([tuple(row) for row in rows.toLocalIterator()])
+    known = {r["toxic"]: r["count"] for r in labels.select("doc_id", "toxic").dropna().groupBy("toxic").count().collect()}
+    model = train([tuple(row) for row in rows.toLocalIterator()], known=known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
