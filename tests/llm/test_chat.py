@@ -29,6 +29,19 @@ def test_layouts_give_canonical_turns(spark):
     assert formatted(spark, records) == {i: (HI, "Hello") for i in range(len(records))}
 
 
+def test_fields_of_several_layouts(spark):
+    messages = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}]
+    talk = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
+    records = [
+        {"prompt": "Hi", "messages": messages},
+        {"system": "Be kind", "conversations": talk},
+        {"system": "Be kind", "instruction": "Hi", "input": None, "output": "Hello"},
+        {"system": "Be kind", "question": "Hi", "answer": "Hello", "text": "x"},
+    ]
+    system = [("system", "Be kind"), *HI]
+    assert formatted(spark, records) == {0: (HI, "Hello")} | {i: (system, "Hello") for i in (1, 2, 3)}
+
+
 def test_other_records(spark):
     records = [{"instruction": "Add", "input": "1 2", "output": "3"}, {"unknown": 1}, None, [1], {"messages": []}]
     found = formatted(spark, records)

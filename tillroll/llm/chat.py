@@ -1,16 +1,16 @@
 """Chat records of many layouts as formatted training text with a loss mask.
 
 A record's layout is recognised by a fingerprint: the hash of those of its
-nested field paths that any known layout uses. The fingerprint selects a
-declarative mapping to canonical turns, so a new layout is one more entry in
-``LAYOUTS`` and other fields in a record don't matter. All steps are Spark SQL
+nested field paths that the layout uses. Of all layouts that fit, the one with
+the most paths is a declarative mapping to canonical turns, so a new layout is
+one more entry in ``LAYOUTS`` and other fields in a record don't matter. All steps are Spark SQL
 functions over VARIANT values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,21 @@ TURN = "array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class Messages:
-    """A list of objects, one per turn."""
+    """A list of objects, one per turn, perhaps after a field with the system's text."""
 
     turns: str
     role: str
     text: str
+    system: str | None = None
 
     def paths(self) -> list[str]:
-        return [self.turns, f"{self.turns}.{self.role}", f"{self.turns}.{self.text}"]
+        return [self.turns, f"{self.turns}.{self.role}", f"{self.turns}.{self.text}", *([self.system] if self.system else [])]
 
     def read(self, record: Column) -> Column:
         listed = F.try_variant_get(record, f"$.{self.turns}", "array<variant>")
         text = lambda turn, name: F.try_variant_get(turn, f"$.{name}", "string")
-        return F.transform(listed, lambda t: F.struct(text(t, self.role).alias("role"), text(t, self.text).alias("text")))
+        turns = F.transform(listed, lambda t: F.struct(text(t, self.role).alias("role"), text(t, self.text).alias("text")))
+        return F.concat(Fields((("system", self.system),)).read(record), turns) if self.system else turns
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Fields:
         return F.array_compact(F.array(*map(turn, roles)))
 
 
-LAYOUTS: tuple[Messages | Fields, ...] = (
+PLAIN: tuple[Messages | Fields, ...] = (
     Messages("messages", "role", "content"),
     Messages("messages", "role", "text"),
     Messages("conversations", "from", "value"),
@@ -61,8 +63,9 @@ LAYOUTS: tuple[Messages | Fields, ...] = (
     Fields((("user", "question"), ("assistant", "answer"))),
     Fields((("user", "instruction"), ("assistant", "output"))),
     Fields((("user", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Fields((("system", "system"), ("user", "prompt"), ("assistant", "response"))),
 )
+#: Each layout also has a form with a field ``system``.
+LAYOUTS = (*PLAIN, *(replace(x, system="system") if isinstance(x, Messages) else Fields((("system", "system"), *x.turns)) for x in PLAIN))
 #: Names of roles in other layouts, and what they are here.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -95,13 +98,18 @@ def field_paths(record: Column) -> Column:
 
 
 def canonical_turns(record: Column, layouts: Sequence[Messages | Fields] = LAYOUTS) -> Column:
-    """The turns of a VARIANT record; null if its layout isn't known."""
+    """The turns of a VARIANT record by the fullest layout that fits, the first of equals; null if none does."""
     known = F.array(*(F.lit(p) for p in sorted({p for layout in layouts for p in layout.paths()})))
-    own = fingerprint(F.array_intersect(field_paths(record), known))
-    turns = F.lit(None).cast(TURN)
-    for layout in layouts:
-        mark = fingerprint(F.array(*map(F.lit, layout.paths())))
-        turns = F.when(own == mark, layout.read(record)).otherwise(turns)
+
+    def read(own: Column) -> Column:
+        turns = F.lit(None).cast(TURN)
+        for layout in sorted(reversed(layouts), key=lambda x: len(x.paths())):
+            paths = F.array(*map(F.lit, layout.paths()))
+            turns = F.when(fingerprint(F.array_intersect(own, paths)) == fingerprint(paths), layout.read(record)).otherwise(turns)
+        return turns
+
+    # The paths are found once for all layouts.
+    turns = F.transform(F.array(F.array_intersect(field_paths(record), known)), read)[0]
     roles = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     rename = lambda t: F.struct(F.coalesce(roles[t["role"]], t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text"))
     return F.transform(turns, rename)
