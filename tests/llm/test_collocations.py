@@ -35,10 +35,10 @@ def test_equals_plain_counting(spark):
     draw = random.Random(2)
     vocabulary = ["Ab", "ab", "c", "Éa", "éa", "x y", "d-e", "\U0001f600", "f", "g"]
     text = lambda: "".join(draw.choice(vocabulary) + draw.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\r\n", " \x0b"]) for _ in range(draw.randrange(60)))
-    rows = [("x", text() + draw.choice(["", "New York City hall", "New York"]), draw.choice(["en", "de", None]), i) for i in range(300)]
+    rows = [("x", text() + draw.choice(["", "New York City hall", "New York"]), draw.choice(["en", "de", None]), i) for i in range(5000)]
     rows += [("x", None, "en", 1), ("x", "", None, 2), ("x", "...", "zz", 3), ("x", "c " * 20_000, "en", 4), ("x", "w" * 100_000, "en", 5)]
-    for longest, least, best in ((5, 20, 2000), (3, 5, 7)):
-        found = collocations(spark.createDataFrame(rows, DOCS).repartition(3), longest, least, best).collect()
+    for longest, least, best in ((5, 300, 2000), (3, 100, 7)):
+        found = collocations(spark.createDataFrame(rows, DOCS).repartition(1), longest, least, best).collect()
         assert sorted(map(tuple, found)) == sorted(plain_collocations(rows, longest, least, best))
 
 

@@ -97,7 +97,8 @@ def _counts(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), AT_ONCE):
-                part = batch.slice(start, AT_ONCE)
+                # A copy: Arrow's ascii_lower misreads long strings that are a slice of others.
+                part = batch.take(pa.array(range(start, min(start + AT_ONCE, len(batch)))))
                 words = Words(part.column("lang"), part.column("text"))
                 yield words.count(size, frequent)
                 if size == 1:
