@@ -82,15 +82,15 @@ class Words:
         found = starts[first]
         phrases = pc.binary_join_element_wise(*(self.words.take(pa.array(self.codes[found + i])) for i in range(size)), pa.scalar(" ", self.words.type))
         langs = self.languages.take(pa.array(self.lang[found]))
-        return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(self.marks(found, size)), pa.array(n, pa.int64())], COLUMNS)
+        return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(n, pa.int64())], COLUMNS)
 
     def totals(self) -> pa.RecordBatch:
         """The number of all words by language, as counts of a null phrase."""
         n = np.bincount(self.lang[self.ahead > 0], minlength=len(self.languages))
-        return pa.RecordBatch.from_arrays([self.languages, pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.int64()), pa.array(n, pa.int64())], COLUMNS)
+        return pa.RecordBatch.from_arrays([self.languages, pa.nulls(len(n), pa.string()), pa.array(n, pa.int64())], COLUMNS)
 
 
-COLUMNS = ["lang", "phrase", "mark", "n"]
+COLUMNS = ["lang", "phrase", "n"]
 
 
 def _counts(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
@@ -104,15 +104,22 @@ def _counts(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFram
                 if size == 1:
                     yield words.totals()
 
-    parts = docs.selectExpr("cast(lang AS string) AS lang", "text").mapInArrow(run, "lang string, phrase string, mark long, n long")
-    return parts.groupBy("lang", "phrase").agg(F.min("mark").alias("mark"), F.sum("n").alias("n"))
+    parts = docs.selectExpr("cast(lang AS string) AS lang", "text").mapInArrow(run, "lang string, phrase string, n long")
+    return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _marked(counts: DataFrame) -> np.ndarray:
+def _marked(counts: DataFrame, size: int) -> np.ndarray:
     """The table of bits in which the phrases of ``counts`` are marked: at most 4,096 rows of 4 KB."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch.column("lang"), batch.column("phrase"))
+            yield pa.RecordBatch.from_arrays([pa.array(words.marks(np.flatnonzero(words.ahead == size), size))], ["mark"])
+
     bit = F.col("mark") + 1
     table = np.zeros(MARKS // 8, np.uint8)
-    parts = counts.where("mark IS NOT NULL").groupBy(F.bitmap_bucket_number(bit).alias("part"))
+    marks = counts.where("phrase IS NOT NULL").select("lang", "phrase").mapInArrow(run, "mark long")
+    parts = marks.groupBy(F.bitmap_bucket_number(bit).alias("part"))
     for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
         table[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
@@ -124,7 +131,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     sizes, frequent = [], None
     for size in range(1, longest + 1):
         sizes.append(materialize(_counts(docs, size, frequent).where(F.isnull("phrase") | (F.col("n") >= least))))
-        frequent = _marked(sizes[-1])
+        frequent = _marked(sizes[-1], size)
     counts = reduce(DataFrame.unionByName, sizes)
     phrases = counts.where("phrase IS NOT NULL").select("lang", F.split("phrase", " ").alias("words"), "n")
     return phrases, sizes[0].where("phrase IS NULL").select("lang", F.col("n").alias("total"))
