@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tillroll.plans import incremental, refresh
-from tillroll.sources import feeds, lake
+from tillroll.sources import feeds, lake, landing
 
 DAY = dt.date(2024, 5, 1)
 
@@ -115,3 +115,98 @@ def test_compute_only_run_computes_every_column(spark):
 def test_streams_have_names_of_their_own(spark, scratch):
     one, other = (lake.stream_name(spark, f"{scratch}/{c}") for c in "ab")
     assert one != other and one == lake.stream_name(spark, f"{scratch}/a")
+
+
+def test_stopped_delivery_is_caught_up(spark, raw, scratch, monkeypatch):
+    first, second = sales_of(spark, *FIRST), sales_of(spark, *SECOND)
+    third = sales_of(spark, line("003", "4", "g", "1"))
+    lk = refresh.Lake(f"{scratch}/parts")
+    refresh.run_layered_refresh(spark, raw, lk.root, {"1": first})
+
+    def fail(*_):
+        raise InterruptedError
+
+    for step in ("refresh_stores", "refresh_product_metrics"):
+        with monkeypatch.context() as broken:
+            broken.setattr(refresh, step, fail)
+            with pytest.raises(InterruptedError):
+                incremental.load_delivery(spark, raw, lk, "2", second)
+    # The next delivery is for another store and brings the missed one along.
+    incremental.load_delivery(spark, raw, lk, "3", third)
+    refresh.run_layered_refresh(spark, raw, f"{scratch}/whole", {"1": first, "2": second, "3": third})
+    assert_equal_lakes(spark, lk.root, f"{scratch}/whole")
+    assert not refresh.pending_deliveries(spark, lk)
+
+
+def test_torn_table_is_not_read(spark, raw, scratch, monkeypatch):
+    first, second = sales_of(spark, *FIRST), sales_of(spark, *SECOND)
+    lk = refresh.Lake(f"{scratch}/parts")
+    refresh.run_layered_refresh(spark, raw, lk.root, {"1": first})
+
+    def fail(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        # Stops after the partitions with rows are replaced and before the others are emptied.
+        broken.setattr(lake, "_empty_partitions", fail)
+        with pytest.raises(InterruptedError):
+            incremental.load_delivery(spark, raw, lk, "2", second)
+    with pytest.raises(FileNotFoundError):
+        lk.read(spark, "latest_sales")
+    incremental.load_delivery(spark, raw, lk, "2", second)
+    refresh.run_layered_refresh(spark, raw, f"{scratch}/whole", {"1": first, "2": second})
+    assert_equal_lakes(spark, lk.root, f"{scratch}/whole")
+
+
+def files_below(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_hot_folder_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake, "TASK_ROWS", 100)
+    rows = [line("001", str(i), str(i), "1") for i in range(1000)] + [line("001", "1", "x", "1", day=None)]
+    totals = refresh.append_sales(sales_of(spark, *rows), refresh.Lake(scratch), "monday", ["net_price", "quantity_kg"])
+    assert (totals.rows, totals.sums) == (1001, {"net_price": 2002.0, "quantity_kg": 1001.0})
+    hot = files_below(f"{scratch}/bronze/sales/batch=monday/purchase_date={DAY}")
+    assert len(hot) > 3
+    assert refresh.append_sales(sales_of(spark, *rows), refresh.Lake(scratch), "monday").rows == 1001
+
+
+def test_backfill_leaves_other_dates_alone(spark, scratch):
+    lk, later = refresh.Lake(scratch), DAY + dt.timedelta(1)
+    old = sales_of(spark, *FIRST, line("001", "1", "x", "1", processed=later), line("009", "1", "y", "1", processed=None))
+    for name in "12":
+        refresh.append_sales(old, lk, name)
+    before = files_below(f"{scratch}/bronze/sales")
+    new = sales_of(spark, line("001", "1", "z", "1"))
+    dates = F.col("processing_date") == F.lit(DAY)
+    assert lake.replace_in_batches(new, lk.path("sales"), "again", refresh.SALES_PARTITIONS, dates)
+    assert sorted(r.sale_id for r in lk.read(spark, "sales").collect()) == ["x", "x", "y", "y", "z"]
+    after = files_below(f"{scratch}/bronze/sales")
+    untouched = {f: t for f, t in before.items() if f"processing_date={DAY}" not in f}
+    assert len(untouched) == 4 and untouched.items() <= after.items()
+    assert not lake.replace_in_batches(new, lk.path("sales"), "again", refresh.SALES_PARTITIONS, dates)
+
+
+def test_merge_rewrites_only_changed_partitions(spark, scratch):
+    lk, later = refresh.Lake(scratch), DAY + dt.timedelta(1)
+    old = sales_of(spark, *FIRST, line("001", "7", "h", "1", day=None), line(None, None, None, None))
+    refresh.write_latest_sales(old, lk)
+    # One line moves to the next day and leaves its partition empty, one is new, one older than what is stored.
+    moved = [line("002", "1", "c", "1", 3.0, later, later), line("001", "9", "n", "1", day=None), line("001", "1", "a", "0", 9.0, processed=None)]
+    batch = sales_of(spark, *moved)
+    incremental.merge_into_latest_sales(batch, lk)
+    refresh.write_latest_sales(old.unionByName(batch), refresh.Lake(f"{scratch}/whole"))
+    assert_same_rows(rows_of(lk.read(spark, "latest_sales")), rows_of(refresh.Lake(f"{scratch}/whole").read(spark, "latest_sales")))
+    files = files_below(lk.path("latest_sales"))
+    incremental.merge_into_latest_sales(batch, lk)
+    assert files_below(lk.path("latest_sales")) == files
+
+
+def test_first_line_of_each_file_is_its_header(spark, scratch):
+    usual = ";".join(feeds.SALE_COLUMNS)
+    for name, first in (("a", usual), ("b", "another;header")):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(f"{first}\n001;1;PF;F;s{name};1;2.0;0;2.0;1;2024-05-01;2024-05-01\n\n{usual}\n")
+    rows = landing.read_landing_csv(spark, scratch).collect()
+    assert sorted(str(r.sale_id) for r in rows) == ["None", "None", "sa", "sale_id", "sale_id", "sb"]

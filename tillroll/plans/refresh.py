@@ -126,12 +126,15 @@ class ControlTotals:
 def append_sales(typed: DataFrame, lk: Lake, delivery: str, total: Sequence[str] = ("net_price",)) -> ControlTotals:
     """Load typed sale lines into bronze sales under a name, once.
 
-    The totals are read back from the table, so they are right whether the
-    delivery was loaded now or before."""
-    appended = lake.append_batch(typed, lk.path("sales"), delivery, SALES_PARTITIONS)
-    stored = lake.read_table(typed.sparkSession, lake.batch_folder(lk.path("sales"), delivery), feeds.SALES_SCHEMA)
-    rows, *sums = stored.agg(F.count(F.lit(1)), *(F.sum(c) for c in total)).first()
-    return ControlTotals(delivery, appended, rows, dict(zip(total, sums)))
+    The totals are taken while the rows are written; those of a delivery that
+    was loaded before are read from the table."""
+    measures = {"rows": F.count(F.lit(1)), **{f"sum_{c}": F.sum(c) for c in total}}
+    found = lake.append_batch(typed, lk.path("sales"), delivery, SALES_PARTITIONS, measures)
+    appended = found is not None
+    if not appended:
+        stored = lake.read_table(typed.sparkSession, lake.batch_folder(lk.path("sales"), delivery), feeds.SALES_SCHEMA)
+        found = stored.agg(*(c.alias(k) for k, c in measures.items())).first().asDict()
+    return ControlTotals(delivery, appended, found["rows"], {c: found[f"sum_{c}"] for c in total})
 
 
 # ---------------------------------------------------------------- bronze steps
@@ -155,9 +158,14 @@ def ingest_products(spark: SparkSession, raw_root: str, lk: Lake) -> None:
 # ---------------------------------------------------------------- silver steps
 
 
+def write_latest_sales(bronze: DataFrame, lk: Lake) -> None:
+    """Replace silver latest sales by the latest versions in ``bronze``."""
+    latest = dedupe.latest_versions(bronze)
+    lake.overwrite_partitioned(latest, lk.path("latest_sales"), LATEST_PARTITIONS, many_folders=True, rows=bronze)
+
+
 def refresh_latest_sales(spark: SparkSession, lk: Lake) -> None:
-    latest = dedupe.latest_versions(lk.read(spark, "sales"))
-    lake.overwrite_partitioned(latest, lk.path("latest_sales"), LATEST_PARTITIONS, many_folders=True)
+    write_latest_sales(lk.read(spark, "sales"), lk)
 
 
 def refresh_customer_products(spark: SparkSession, lk: Lake) -> None:
@@ -203,19 +211,38 @@ INPUTS = {
 }
 
 
+#: The tables that are built from sales, directly or not.
+SALES_TABLES = STEPS[STEPS.index("latest_sales") :]
+
+
 def _input_paths(table: str, raw_root: str, lk: Lake) -> list[str]:
     return [lk.path(i) if i in LAYER else f"{raw_root.rstrip('/')}/{i}.parquet" for i in INPUTS[table]]
 
 
+def input_states(spark: SparkSession, table: str, raw_root: str, lk: Lake) -> str:
+    return lake.states_of(spark, _input_paths(table, raw_root, lk))
+
+
+def newest_path(spark: SparkSession, table: str, lk: Lake) -> str | None:
+    """Where a table's current rows are: for gold, in its newest generation."""
+    return lake.newest_generation(spark, lk.path(table)) if LAYER[table] == GOLD else lk.path(table)
+
+
 def is_current(spark: SparkSession, table: str, raw_root: str, lk: Lake) -> bool:
     """True when a table (gold: its newest generation) matches its inputs."""
-    path = lake.newest_generation(spark, lk.path(table)) if LAYER[table] == GOLD else lk.path(table)
-    return path is not None and lake.is_current(spark, path, _input_paths(table, raw_root, lk))
+    path = newest_path(spark, table, lk)
+    return path is not None and lake.is_current(spark, path, input_states(spark, table, raw_root, lk))
+
 
+def loaded_deliveries(spark: SparkSession, lk: Lake) -> set[str]:
+    return set(lake.complete_batches(spark, lk.path("sales")))
 
-def mark_current(spark: SparkSession, table: str, raw_root: str, lk: Lake) -> None:
-    path = lake.newest_generation(spark, lk.path(table)) if LAYER[table] == GOLD else lk.path(table)
-    lake.mark_inputs(spark, path, _input_paths(table, raw_root, lk))
+
+def pending_deliveries(spark: SparkSession, lk: Lake) -> set[str]:
+    """Deliveries in bronze sales that some silver or gold table doesn't include yet."""
+    paths = [newest_path(spark, table, lk) for table in SALES_TABLES]
+    included = [lake.included_batches(spark, path) if path else set() for path in paths]
+    return loaded_deliveries(spark, lk) - set.intersection(*included)
 
 
 def run_layered_refresh(
@@ -252,11 +279,25 @@ def run_layered_refresh(
         if table == "sales":
             totals = [append_sales(lines, lk, name) for name, lines in deliveries.items()]
         elif not is_current(spark, table, raw_root, lk):
+            # Taken before the inputs are read, so later changes to them aren't missed.
+            states = input_states(spark, table, raw_root, lk)
+            included = included_by_inputs(spark, table, lk)
             build[table]()
-            mark_current(spark, table, raw_root, lk)
+            path = newest_path(spark, table, lk)
+            lake.mark_included(spark, path, included)
+            lake.mark_inputs(spark, path, states)
     return totals
 
 
+def included_by_inputs(spark: SparkSession, table: str, lk: Lake) -> set[str]:
+    """The deliveries that a table includes when it is built from its inputs as they are."""
+    if table not in SALES_TABLES:
+        return set()
+    if table == "latest_sales":
+        return loaded_deliveries(spark, lk)
+    return set.intersection(*(lake.included_batches(spark, lk.path(i)) for i in INPUTS[table] if i in SALES_TABLES))
+
+
 def in_stores(stores: Sequence[str | None]) -> Column:
     """Rows of the given stores, of which one may be NULL."""
     known = F.col("store_id").isin(*(s for s in stores if s is not None))
@@ -264,7 +305,7 @@ def in_stores(stores: Sequence[str | None]) -> Column:
 
 
 def refresh_stores(spark: SparkSession, raw_root: str, lk: Lake, stores: Sequence[str | None]) -> None:
-    """Bring silver and gold up to date after deliveries for ``stores`` only.
+    """Bring the rows of ``stores`` in silver and gold up to date.
 
     Silver partitions of other stores aren't rewritten. The new generation of
     recommendations takes their lists from the one before."""
@@ -279,8 +320,31 @@ def refresh_stores(spark: SparkSession, raw_root: str, lk: Lake, stores: Sequenc
     lists = recommend.recommend(history, per_store, lk.read(spark, "products"))
     others = lk.read(spark, "recommendations").where(~scope)
     lake.write_generation(lists.unionByName(others), lk.path("recommendations"), stamp, partition_by=["store_id"])
-    for table in STEPS[STEPS.index("latest_sales") :]:
-        mark_current(spark, table, raw_root, lk)
+
+
+def refresh_pending(spark: SparkSession, raw_root: str, lk: Lake) -> None:
+    """Bring silver and gold up to date with every delivery in bronze sales.
+
+    Only stores with lines in deliveries that some table doesn't include yet are
+    refreshed, whichever run loaded them. Tables that a stopped run left
+    incomplete are built again."""
+    loaded, sales_states = loaded_deliveries(spark, lk), input_states(spark, "latest_sales", raw_root, lk)
+    pending = pending_deliveries(spark, lk)
+    if not pending:
+        return
+    paths = [newest_path(spark, table, lk) for table in SALES_TABLES]
+    whole = all(path and lake.is_complete(spark, path) for path in paths)
+    # Stores that only lost rows have no line in the delivery that took their place.
+    if not whole or any(lake.replaces_others(spark, lk.path("sales"), name) for name in pending):
+        run_layered_refresh(spark, raw_root, lk.root, {}, SALES_TABLES)
+        return
+    lines = lake.read_batches(spark, lk.path("sales"), feeds.SALES_SCHEMA, sorted(pending))
+    refresh_stores(spark, raw_root, lk, [r["store_id"] for r in lines.select("store_id").distinct().collect()])
+    for table in SALES_TABLES:
+        path = newest_path(spark, table, lk)
+        lake.mark_included(spark, path, loaded)
+        states = sales_states if table == "latest_sales" else input_states(spark, table, raw_root, lk)
+        lake.mark_inputs(spark, path, states)
 
 
 def table_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -424,7 +488,7 @@ def _latest(spark: SparkSession, raw_root: str) -> DataFrame:
 def latest_sales_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Replace silver latest sales; return the stored rows."""
     lk = _fresh_lake(spark)
-    lake.overwrite_partitioned(_latest(spark, raw_root), lk.path("latest_sales"), LATEST_PARTITIONS, many_folders=True)
+    write_latest_sales(core.bronze_sales(spark, raw_root), lk)
     return lk.read(spark, "latest_sales")
 
 
@@ -477,8 +541,8 @@ def backfill_processing_dates(spark: SparkSession, raw_root: str, lk: Lake, name
     """Load the feed's lines processed from ``first`` to ``last`` again, in
     place of all rows of those dates; other partitions stay as they are."""
     typed = cleaning.clean_sales(feeds.read_sale_feed(spark, raw_root))
-    lines = typed.where(F.col("processing_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    lake.replace_dates(lines, lk.path("sales"), name, SALES_PARTITIONS, "processing_date", first, last)
+    dates = F.col("processing_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    lake.replace_in_batches(typed.where(dates), lk.path("sales"), name, SALES_PARTITIONS, dates)
 
 
 def processing_date_counts(spark: SparkSession, lk: Lake) -> DataFrame:

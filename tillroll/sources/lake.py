@@ -8,6 +8,10 @@ reader can tell a complete table from an interrupted one.
 Gold tables keep generations: every run writes ``<table>/<stamp>`` and the
 newest complete generation is the current one.
 
+Replacing only some partitions of a table can't be one atomic step. While it
+goes on the table counts as incomplete, so no reader takes a mixture of old and
+new rows; after a stop it has to be built again.
+
 Bronze sales grows by deliveries. Each has a folder ``batch=<name>`` of its own
 below the table, partitioned like the table. A delivery counts from the moment
 its folder is complete, so one that is sent again under its name, or whose
@@ -20,25 +24,29 @@ import datetime as _dt
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 from operator import and_
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GENERATION_FORMAT = "%Y%m%d-%H%M%S-%f"
 SUCCESS = "_SUCCESS"
 BATCH = "batch="
-#: Table of the processing dates that later deliveries replaced in earlier ones.
-REPLACED = "_replaced"
+#: Stands in a table while some of its partitions are replaced.
+CHANGING = "_changing"
+#: Stands in a table for each delivery that its rows include.
+INCLUDED = "_includes-"
+#: Stands in a delivery that took the place of earlier rows.
+REPLACES = "_replaces-others"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-#: Tasks move their own files into place, not the driver one by one. A write
-#: that stops halfway can leave files, but readers wait for ``_SUCCESS``.
-TASKS_MOVE = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+#: Rows of a folder that one task writes; larger folders are split.
+TASK_ROWS = 1_000_000
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -70,7 +78,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose last write committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    at = path.rstrip("/")
+    return path_exists(spark, f"{at}/{SUCCESS}") and not path_exists(spark, f"{at}/{CHANGING}")
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
@@ -86,6 +95,19 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+@contextmanager
+def changing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Keeps readers from the table at ``path`` until the block ends; for good if it fails."""
+    marker = f"{path.rstrip('/')}/{CHANGING}"
+    if path_exists(spark, marker):
+        raise RuntimeError(f"a change of {path} stopped halfway; build the table again")
+    _touch(spark, marker)
+    yield
+    _touch(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    fs, hpath = _fs_and_path(spark, marker)
+    fs.delete(hpath, False)
+
+
 def state_of(spark: SparkSession, path: str) -> str:
     """Text that changes whenever the table or file at ``path`` is written."""
     fs, hpath = _fs_and_path(spark, path)
@@ -99,19 +121,32 @@ def state_of(spark: SparkSession, path: str) -> str:
     return f"{path} {status.getLen()} {status.getModificationTime()}"
 
 
-def _inputs_mark(spark: SparkSession, path: str, inputs: Sequence[str]) -> str:
-    states = "\n".join(state_of(spark, i) for i in inputs)
-    return f"{path}/_inputs-{hashlib.sha256(states.encode()).hexdigest()}"
+def states_of(spark: SparkSession, inputs: Sequence[str]) -> str:
+    """A short text that stands for ``inputs`` as they are."""
+    return hashlib.sha256("\n".join(state_of(spark, i) for i in inputs).encode()).hexdigest()
+
+
+def mark_inputs(spark: SparkSession, path: str, states: str) -> None:
+    """Note that the table at ``path`` was built from inputs in these ``states``."""
+    _touch(spark, f"{path}/_inputs-{states}")
+
+
+def is_current(spark: SparkSession, path: str, states: str) -> bool:
+    """True when ``path`` is complete and was built from inputs in these ``states``."""
+    return is_complete(spark, path) and path_exists(spark, f"{path}/_inputs-{states}")
 
 
-def mark_inputs(spark: SparkSession, path: str, inputs: Sequence[str]) -> None:
-    """Note that the table at ``path`` is up to date with ``inputs``."""
-    _touch(spark, _inputs_mark(spark, path, inputs))
+def mark_included(spark: SparkSession, path: str, batches: Iterable[str]) -> None:
+    """Note that the rows of the table at ``path`` include these deliveries."""
+    for name in set(batches) - included_batches(spark, path):
+        _touch(spark, f"{path}/{INCLUDED}{name}")
 
 
-def is_current(spark: SparkSession, path: str, inputs: Sequence[str]) -> bool:
-    """True when ``path`` is complete and was built from ``inputs`` as they are."""
-    return is_complete(spark, path) and path_exists(spark, _inputs_mark(spark, path, inputs))
+def included_batches(spark: SparkSession, path: str) -> set[str]:
+    """The deliveries that the table at ``path`` includes; none if it is incomplete."""
+    if not is_complete(spark, path):
+        return set()
+    return {n.removeprefix(INCLUDED) for n in list_children(spark, path) if n.startswith(INCLUDED)}
 
 
 # --------------------------------------------------------------------------
@@ -128,14 +163,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def complete_generations(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the complete generations of a gold table, oldest first."""
+    names = [n for n in list_children(spark, path) if not n.startswith(("_", "."))]
+    return [f"{path}/{n}" for n in names if is_complete(spark, f"{path}/{n}")]
+
+
 def newest_generation(spark: SparkSession, path: str) -> str | None:
     """Path of the newest complete generation of a gold table, if any."""
-    complete = [
-        name
-        for name in list_children(spark, path)
-        if not name.startswith(("_", ".")) and is_complete(spark, f"{path}/{name}")
-    ]
-    return f"{path}/{complete[-1]}" if complete else None
+    return next(reversed(complete_generations(spark, path)), None)
 
 
 def read_newest_generation(
@@ -159,15 +195,28 @@ def write_snapshot(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").parquet(path)
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
     """Deal rows by partition values over all shuffle partitions.
 
     For tables with thousands of small folders, where creating files takes
-    longer than writing rows. With many shuffle partitions, a folder's rows
-    are dealt to several tasks by a hash."""
+    longer than writing rows. Folders of more than ``TASK_ROWS`` rows, counted
+    beforehand, are dealt to several tasks. ``rows`` may give the counts' input:
+    at least the rows of ``df``, but cheaper to read."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, tasks // 500)))
-    return df.repartition(tasks, *keys, part)
+    counts = (df if rows is None else rows).groupBy(*(F.col(k).alias(f"large_{k}") for k in keys)).agg(F.count("*").alias("large_rows"))
+    large = local_copy(counts.where(F.col("large_rows") > TASK_ROWS))
+    if large is None:
+        return df.repartition(tasks, *keys)
+    same = [F.col(k).eqNullSafe(F.col(f"large_{k}")) for k in keys]
+    shares = F.ceil(F.coalesce("large_rows", F.lit(1)) / F.lit(TASK_ROWS))
+    dealt = df.join(F.broadcast(large), reduce(and_, same), "left").withColumn("large_share", F.pmod(F.xxhash64(*df.columns), shares))
+    return dealt.repartition(tasks, *keys, "large_share").select(*df.columns)
+
+
+def local_copy(df: DataFrame) -> DataFrame | None:
+    """The rows of a table of bounded size as a local one, None if there are none."""
+    rows = df.collect()
+    return df.sparkSession.createDataFrame(rows, df.schema) if rows else None
 
 
 def overwrite_partitioned(
@@ -176,6 +225,7 @@ def overwrite_partitioned(
     keys: Sequence[str],
     one_file_per_partition: bool = False,
     many_folders: bool = False,
+    rows: DataFrame | None = None,
 ) -> None:
     """Replace a whole table partitioned by ``keys``.
 
@@ -187,25 +237,20 @@ def overwrite_partitioned(
     if one_file_per_partition:
         out = df.repartition(*keys)
     else:
-        out = spread(df, keys) if many_folders else df.hint("rebalance", *keys)
-    out.write.mode("overwrite").options(**TASKS_MOVE).partitionBy(*keys).parquet(path)
+        out = spread(df, keys, rows) if many_folders else df.hint("rebalance", *keys)
+    out.write.mode("overwrite").partitionBy(*keys).parquet(path)
+
+
+def _write_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for."""
+    spread(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for; all other
-    partitions stay untouched.
-
-    A dynamic overwrite commits partition folders without a table-level
-    ``_SUCCESS`` marker, so one is written after the commit: the table is
-    complete again once this returns."""
-    (
-        spread(df, keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
-    _touch(df.sparkSession, f"{path.rstrip('/')}/{SUCCESS}")
+    partitions stay untouched."""
+    with changing(df.sparkSession, path):
+        _write_partitions(df, path, keys)
 
 
 def _contents(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -220,18 +265,37 @@ def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], scope: Col
     Only partitions whose rows change are written; those that lose all their
     rows get an empty file. ``df`` is read twice, so it should be stored."""
     spark = df.sparkSession
-    emptied: list = []
-    changed = df
-    if path_exists(spark, path):
-        old = _contents(read_table(spark, path, df.schema).where(scope), keys)
-        new = _contents(df, keys)
-        # At most one row for each partition of the table.
-        emptied = old.select(*keys).subtract(new.select(*keys)).collect()
-        differ = new.subtract(old).select(*(F.col(k).alias(f"new_{k}") for k in keys))
-        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
-        changed = df.join(differ, reduce(and_, same), "left_semi")
-    overwrite_partitions(changed, path, keys)
-    nothing = spark.createDataFrame([], df.drop(*keys).schema)
+    if not is_complete(spark, path):
+        if list_children(spark, path):
+            raise FileNotFoundError(f"{path} was not written completely")
+        return overwrite_partitions(df, path, keys)
+    old = _contents(read_table(spark, path, df.schema).where(scope), keys)
+    new = _contents(df, keys)
+    # At most one row for each partition of the table.
+    emptied = old.select(*keys).subtract(new.select(*keys)).collect()
+    differ = local_copy(new.subtract(old).select(*(F.col(k).alias(f"new_{k}") for k in keys)))
+    if differ is None and not emptied:
+        return None
+    with changing(spark, path):
+        if differ is not None:
+            same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+            _write_partitions(df.join(differ, reduce(and_, same), "left_semi"), path, keys)
+        _empty_partitions(spark, path, keys, df.drop(*keys).schema, emptied)
+    return None
+
+
+def rewrite_partitions(df: DataFrame, path: str, keys: Sequence[str], partitions: DataFrame) -> None:
+    """Replace the ``partitions`` of a table, given by their ``keys``, by the rows of ``df``, which are all in them."""
+    spark = df.sparkSession
+    # At most one row for each partition of the table.
+    emptied = partitions.subtract(df.select(*keys)).collect()
+    with changing(spark, path):
+        _write_partitions(df, path, keys)
+        _empty_partitions(spark, path, keys, df.drop(*keys).schema, emptied)
+
+
+def _empty_partitions(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, partitions: Sequence) -> None:
+    nothing = spark.createDataFrame([], schema)
 
     def empty(values: Sequence) -> None:
         folder = "/".join(f"{k}={NO_VALUE if v is None else quote(str(v), safe=' ')}" for k, v in zip(keys, values))
@@ -239,7 +303,7 @@ def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], scope: Col
 
     # Tiny writes that mostly wait for the file system.
     with ThreadPool(16) as pool:
-        pool.map(empty, emptied)
+        pool.map(empty, partitions)
 
 
 def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -286,60 +350,67 @@ def batch_folder(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{BATCH}{name}"
 
 
-def append_batch(df: DataFrame, path: str, name: str, keys: Sequence[str]) -> bool:
+def append_batch(df: DataFrame, path: str, name: str, keys: Sequence[str], measures: Mapping[str, Column] | None = None) -> dict | None:
     """Add ``df`` to the table at ``path`` as the delivery ``name``.
 
-    Returns False, and writes nothing, if that delivery is already complete.
+    Returns the ``measures``, aggregates over the rows as they are written (their number by default). If that
+    delivery is already complete, nothing is written and the result is None.
     After a failure at any point the same call writes it anew."""
     folder = batch_folder(path, name)
     if is_complete(df.sparkSession, folder):
-        return False
-    (spread(df, keys) if keys else df).write.mode("overwrite").options(**TASKS_MOVE).partitionBy(*keys).parquet(folder)
-    return True
+        return None
+    rows = spread(df, keys) if keys else df
+    measured, measures = Observation(), measures or {"rows": F.count(F.lit(1))}
+    # After the shuffle, so that rows which a lost task sends again count once.
+    rows = rows.observe(measured, *(c.alias(k) for k, c in measures.items()))
+    rows.write.mode("overwrite").partitionBy(*keys).parquet(folder)
+    return measured.get
 
 
 def complete_batches(spark: SparkSession, path: str) -> list[str]:
     """Names of the deliveries that a reader of the table sees."""
-    names = [n.removeprefix(BATCH) for n in list_children(spark, path) if n.startswith(BATCH)]
+    children = list_children(spark, path)
+    if any(n.startswith(CHANGING) for n in children):
+        raise FileNotFoundError(f"{path} is being changed, or a change stopped halfway")
+    names = [n.removeprefix(BATCH) for n in children if n.startswith(BATCH)]
     return [n for n in names if is_complete(spark, batch_folder(path, n))]
 
 
-def replace_dates(df: DataFrame, path: str, name: str, keys: Sequence[str], date: str, first: str, last: str) -> bool:
-    """Add the delivery ``name``, which takes the place of all rows of earlier
-    ones whose ``date`` is from ``first`` to ``last``. Their files stay as they
-    are; readers skip those partitions once the new delivery is complete."""
+def replace_in_batches(df: DataFrame, path: str, name: str, keys: Sequence[str], scope: Column) -> bool:
+    """Put ``df``, as the delivery ``name``, in the place of all rows within ``scope``, a condition on ``keys``.
+
+    The partitions of earlier deliveries in that scope are overwritten by empty
+    ones; all others stay as they are. Readers wait until it is done, and a call
+    that stopped halfway is simply made again."""
     spark = df.sparkSession
-    if is_complete(spark, batch_folder(path, name)):
+    folder, marker = batch_folder(path, name), f"{path.rstrip('/')}/{CHANGING}-{name}"
+    if is_complete(spark, folder) and not path_exists(spark, marker):
         return False
-    old = [(name, other, date, first, last) for other in complete_batches(spark, path)]
-    rows = spark.createDataFrame(old, "by string, batch string, date string, first string, last string")
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/{REPLACED}/{name}")
-    return append_batch(df, path, name, keys)
+    _touch(spark, marker)
+    spread(df, keys).write.mode("overwrite").partitionBy(*keys).parquet(folder)
+    for other in list_children(spark, path):
+        if other.startswith(BATCH) and other != f"{BATCH}{name}":
+            # At most one row for each partition in the scope.
+            old = read_table(spark, f"{path}/{other}", df.schema).where(scope).select(*keys).distinct().collect()
+            _empty_partitions(spark, f"{path}/{other}", keys, df.drop(*keys).schema, old)
+    _touch(spark, f"{folder}/{REPLACES}")
+    fs, hpath = _fs_and_path(spark, marker)
+    fs.delete(hpath, False)
+    return True
+
+
+def replaces_others(spark: SparkSession, path: str, name: str) -> bool:
+    """True when a delivery took the place of rows of earlier ones."""
+    return path_exists(spark, f"{batch_folder(path, name)}/{REPLACES}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of complete deliveries, without replaced ones."""
-    names = complete_batches(spark, path)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None, names: Sequence[str] | None = None) -> DataFrame:
+    """All rows of complete deliveries, or of those with the given ``names``."""
+    names = complete_batches(spark, path) if names is None else names
     if not names:
         raise FileNotFoundError(f"no complete delivery under {path}")
-    replaced: dict[str, list] = {}
-    for by in list_children(spark, f"{path}/{REPLACED}"):
-        if by in names:
-            for row in spark.read.parquet(f"{path}/{REPLACED}/{by}").collect():
-                replaced.setdefault(row["batch"], []).append(row)
-    plain = [batch_folder(path, n) for n in names if n not in replaced]
     reader = spark.read.schema(schema) if schema else spark.read
-    parts = [reader.option("basePath", path).parquet(*plain).drop("batch")] if plain else []
-    for name, rows in replaced.items():
-        part = read_table(spark, batch_folder(path, name), schema)
-        for row in rows:
-            inside = F.col(row["date"]).between(F.lit(row["first"]).cast("date"), F.lit(row["last"]).cast("date"))
-            part = part.where(~F.coalesce(inside, F.lit(False)))
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reader.option("basePath", path).parquet(*(batch_folder(path, n) for n in names)).drop("batch")
 
 
 def stream_name(spark: SparkSession, checkpoint: str) -> str:
