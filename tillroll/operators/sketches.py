@@ -23,19 +23,19 @@ def approx_distinct_customers(latest: DataFrame, relative_error: float = 0.01) -
     )
 
 
-def heavy_hitter_products(latest: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products making up at least ``min_share`` of a store's lines.
-
-    Counts come from a partial (map-side) aggregation, so each task holds
-    one counter per product it sees and the shuffle carries only counters.
-    """
-    per_product = latest.groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    per_store = latest.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_product.join(per_store, "store_id")
-        .where(F.col("est_lines") >= F.lit(min_share) * F.col("n"))
-        .select("store_id", "product_id", "est_lines")
-    )
+def heavy_hitter_products(latest: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products making up about ``min_share`` of a store's lines or more, with estimates of their lines.
+
+    A sketch per store keeps ``tracked`` counters, however many products it has. Estimates
+    are off by 0.04% of the lines at most, so all products of ``min_share`` are found, and none
+    of less than half of it."""
+    # A missing product is an item too.
+    item = F.coalesce(F.concat(F.lit("="), "product_id"), F.lit(""))
+    most = int(2 / min_share)
+    top = latest.groupBy("store_id").agg(F.approx_top_k(item, most, tracked).alias("top"), F.count("*").alias("n"))
+    found = top.select("store_id", "n", F.explode("top").alias("found")).where(F.col("found.count") >= 0.75 * min_share * F.col("n"))
+    product = F.when(F.col("found.item") != "", F.substr("found.item", F.lit(2)))
+    return found.select("store_id", product.alias("product_id"), F.col("found.count").alias("est_lines"))
 
 
 def basket_value_quantiles(baskets: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -76,9 +76,14 @@ def bestsellers(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def silver_inputs(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame]:
-    """Customer-products and store-products from one pass over latest sales;
-    only what each customer bought is stored, not the lines."""
-    bought = materialize(sales.purchases(latest_sales(spark, raw_root)))
+    """Customer-products and store-products from one pass over latest sales."""
+    return silver_of(latest_sales(spark, raw_root))
+
+
+def silver_of(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customer-products and store-products of latest sales; only what each
+    customer bought is stored, not the lines."""
+    bought = materialize(sales.purchases(latest))
     return sales.customer_products_of(bought), sales.store_products_of(bought)
 
 
