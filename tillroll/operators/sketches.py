@@ -30,9 +30,9 @@ def heavy_hitter_products(latest: DataFrame, min_share: float = 0.01, tracked: i
     are off by 0.04% of the lines at most, so all products of ``min_share`` are found, and none
     of less than half of it."""
     # A missing product is an item too.
-    item = F.coalesce(F.concat(F.lit("="), "product_id"), F.lit(""))
+    items = latest.select("store_id", F.coalesce(F.concat(F.lit("="), "product_id"), F.lit("")).alias("item"))
     most = int(2 / min_share)
-    top = latest.groupBy("store_id").agg(F.approx_top_k(item, most, tracked).alias("top"), F.count("*").alias("n"))
+    top = items.groupBy("store_id").agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
     found = top.select("store_id", "n", F.explode("top").alias("found")).where(F.col("found.count") >= 0.75 * min_share * F.col("n"))
     product = F.when(F.col("found.item") != "", F.substr("found.item", F.lit(2)))
     return found.select("store_id", product.alias("product_id"), F.col("found.count").alias("est_lines"))
