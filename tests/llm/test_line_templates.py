@@ -1,5 +1,7 @@
 """Recurring lines go from all documents but the first; other text stays."""
 
+import time
+
 from tillroll.llm.line_templates import boilerplate_report, drop_boilerplate
 
 DOCS = "doc_id long, text string, own string, dropped string"
@@ -60,3 +62,12 @@ def test_rows_of_numbers_are_not_templates(spark):
 
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_very_long_words(spark):
+    # Made-up encoded data, which has no blanks.
+    data = "4f" * 500_000
+    rows = [(i, f"{data}{i}\n{COOKIES}\n{data} {data} and {i}", "", "") for i in (1, 2)]
+    start = time.monotonic()
+    texts = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert texts == {1: rows[0][1], 2: rows[1][1].replace(f"{COOKIES}\n", "")} and time.monotonic() - start < 60

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, read_table
+from tillroll.sources.workspace import materialize
 
 #: Lines with fewer words are too common to tell boilerplate from chance, and so
 #: are templates with fewer fixed words.
@@ -31,16 +32,18 @@ LONG = 40
 SENTENCE = r" (?<=[.!?][\"')\u201d]? )(?=(?:[^ ]*[^ .!?] ){4})"
 
 
-def _has_fixed(text: Column) -> Column:
+def _has_fixed(words: Column) -> Column:
     """Whether enough words, and at least half, are fixed: with a letter and without a digit."""
-    fixed = F.regexp_count(text, F.lit(r"(?<![^ ])[^ 0-9]*\p{L}[^ 0-9]*(?![^ ])"))
-    return (fixed >= LEAST_WORDS) & (2 * fixed > F.length(text) - F.length(F.replace(text, F.lit(" "))))
+    # Word by word, so that very long words take no longer than others.
+    fixed = F.size(F.filter(words, lambda w: w.rlike(r"\p{L}") & ~w.rlike("[0-9]")))
+    return (fixed >= LEAST_WORDS) & (2 * fixed >= F.size(words))
 
 
 def masked_words(line: Column, digits: Column) -> Column:
     """The words of a line, those with a digit as ``<*>`` if enough others remain."""
-    masked = F.when(_has_fixed(line), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
-    return F.split(F.trim(F.when(digits, masked).otherwise(line)), " ")
+    words = F.split(F.trim(line), " ")
+    masked = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    return F.when(digits & _has_fixed(words), masked).otherwise(words)
 
 
 def template_keys(words: Column, digits: Column) -> Column:
@@ -55,7 +58,7 @@ def template_keys(words: Column, digits: Column) -> Column:
     def varying(i: int) -> Column:
         first = F.slice(words, F.lit(1), F.least(start(i) - 1, n))
         rest = F.slice(words, F.least(start(i + 2), n + 1), n)
-        return F.when(~digits | _has_fixed(F.array_join(F.concat(first, rest), " ")), F.xxhash64(n, F.lit(i), first, rest))
+        return F.when(~digits | _has_fixed(F.concat(first, rest)), F.xxhash64(n, F.lit(i), first, rest))
 
     whole = F.array(F.xxhash64(n, words))
     keys = F.when(n < LEAST_VARYING, whole).otherwise(F.array(F.xxhash64(n, words), *map(varying, range(PARTS - 1))))
@@ -105,7 +108,10 @@ def _cleaned(docs: DataFrame, dropped: str) -> DataFrame:
     parts = lines.select("own", "doc", "line", F.posexplode(sentences(F.col("content"))).alias("part", "content"))
     parts = parts.withColumn("digits", F.col("content").rlike("[0-9]"))
     words = parts.select("own", "doc", "line", "part", masked_words(F.col("content"), F.col("digits")).alias("words"), "digits")
-    leaves = words.select("own", "doc", "line", "part", F.explode(template_keys(F.col("words"), F.col("digits"))).alias("template")).where("template IS NOT NULL")
+    keys = template_keys(F.col("words"), F.col("digits"))
+    # Stored, since they are counted first and then looked up.
+    keyed = materialize(words.select("own", "doc", "line", "part", keys.alias("templates")).where("templates IS NOT NULL"))
+    leaves = keyed.select("own", "doc", "line", "part", F.explode("templates").alias("template")).where("template IS NOT NULL")
     shared = leaves.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = leaves.join(shared, "template").where("doc > first").groupBy("own", "line").agg(F.array_sort(F.collect_set("part")).alias("parts"))
     places = places.groupBy(F.col("own").alias(own)).agg(F.array_sort(F.collect_list(F.struct("line", "parts"))).alias(cuts))
