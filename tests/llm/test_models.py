@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tillroll.llm.language import UNKNOWN, identify_languages
+from tillroll.llm.language import UNKNOWN, has_letter, identify_languages
 from tillroll.llm.samples import labelled_sample
 from tillroll.llm.toxicity import label_probabilities, score_toxicity
 
@@ -80,3 +80,7 @@ def test_sample_is_bounded_per_label(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 990, 'a', if(id < 995, 'b', null)) AS label", "id AS place")
     sizes = {r.label: r["count"] for r in labelled_sample(rows, "id", "label", 20).groupBy("label").count().collect()}
     assert sizes == {"a": 20, "b": 5}
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(has_letter, ["", "½ ² ① Ⅷ", "12_3.", "😀"])) and all(map(has_letter, ["½a", "字", "é", "ª"]))

@@ -9,7 +9,6 @@ which a prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +24,15 @@ UNKNOWN = "und"
 BUCKETS, WIDTH = 1 << 15, 16
 #: Labelled documents per language that the model is fitted on.
 SAMPLE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all other bytes from 128 up; the rest are blanks.
 LETTER_BYTES = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Number signs such as ½ and Ⅷ are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def subwords(text: str) -> np.ndarray:
     """Bucket of every subword, in order."""
     data = f" {text.lower()} ".encode().translate(LETTER_BYTES)
@@ -51,7 +54,7 @@ class LanguageModel:
         return self.weights[subwords(text)].mean(0)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         scores = softmax(self.logits(text) * self.temperature)
         best = int(scores.argmax())
@@ -72,7 +75,7 @@ def snippet(text: str, rng: np.random.Generator) -> str:
 
 def train(rows: list[tuple[str, str]], epochs: int = 6, precision: float = 0.99, seed: int = 0) -> LanguageModel:
     """Fit a model on (text, language) rows; a fifth of them serve to calibrate it."""
-    rows = sorted((t, lang) for t, lang in rows if lang is not None and t and LETTER.search(t))
+    rows = sorted((t, lang) for t, lang in rows if lang is not None and t and has_letter(t))
     languages = sorted({lang for _, lang in rows})
     rng = np.random.default_rng(seed)
     rng.shuffle(rows)
@@ -100,7 +103,7 @@ def train(rows: list[tuple[str, str]], epochs: int = 6, precision: float = 0.99,
 def calibrated(model: LanguageModel, rows: list[tuple[str, str]], precision: float) -> LanguageModel:
     """Set the temperature with the least loss, and the lowest score from which
     at least ``precision`` of the predictions are right."""
-    rows = [(t, lang) for t, lang in rows if LETTER.search(t)]
+    rows = [(t, lang) for t, lang in rows if has_letter(t)]
     if not rows:
         return model
     logits = np.stack([model.logits(t) for t, _ in rows])
