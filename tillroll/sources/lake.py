@@ -241,9 +241,9 @@ def overwrite_partitioned(
     out.write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
-def _write_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the partitions that ``df`` has rows for."""
-    spread(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+def _write_partitions(df: DataFrame, path: str, keys: Sequence[str], rows: DataFrame | None = None) -> None:
+    """Replace the partitions that ``df`` has rows for; see :func:`spread` for ``rows``."""
+    spread(df, keys, rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -279,7 +279,7 @@ def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], scope: Col
     with changing(spark, path):
         if differ is not None:
             same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
-            _write_partitions(df.join(differ, reduce(and_, same), "left_semi"), path, keys)
+            _write_partitions(df.join(differ, reduce(and_, same), "left_semi"), path, keys, df)
         _empty_partitions(spark, path, keys, df.drop(*keys).schema, emptied)
     return None
 
