@@ -44,6 +44,8 @@ CHANGING = "_changing"
 INCLUDED = "_includes-"
 #: Stands in a delivery that took the place of earlier rows.
 REPLACES = "_replaces-others"
+#: Rows that are to replace others in deliveries, and what stands in the table while they do.
+STAGED, REWRITING = "_staged", f"{CHANGING}-rows"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 #: Rows of a folder that one task writes; larger folders are split.
 TASK_ROWS = 1_000_000
@@ -413,6 +415,38 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.option("basePath", path).parquet(*(batch_folder(path, n) for n in names)).drop("batch")
 
 
+def read_with_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of complete deliveries, with the delivery's name in ``batch``."""
+    folders = [batch_folder(path, n) for n in complete_batches(spark, path)]
+    named = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(named).option("basePath", path).parquet(*folders)
+
+
+def rewrite_in_batches(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace partitions of deliveries by the rows of ``df``, which names the delivery in ``batch``.
+
+    The rows are stored inside the table first, where no reader looks. A change that
+    stopped after that loses nothing: readers wait, and :func:`finish_rewrite` ends it."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{STAGED}")
+    _touch(df.sparkSession, f"{path.rstrip('/')}/{REWRITING}")
+    finish_rewrite(df.sparkSession, path, keys)
+
+
+def finish_rewrite(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """End a :func:`rewrite_in_batches` that stopped halfway, if there is one."""
+    at = path.rstrip("/")
+    if not path_exists(spark, f"{at}/{REWRITING}"):
+        return
+    staged = spark.read.parquet(f"{at}/{STAGED}")
+    _write_partitions(staged, at, ["batch", *keys])
+    # One row per delivery; its new marker tells later steps that it changed.
+    for row in staged.select("batch").distinct().collect():
+        _touch(spark, f"{batch_folder(at, row['batch'])}/{SUCCESS}")
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(f"{at}/{STAGED}")
+    fs, hpath = _fs_and_path(spark, f"{at}/{REWRITING}")
+    fs.delete(hpath, False)
+
+
 def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lives as long as a stream's checkpoint, for its deliveries."""
     folder = f"{checkpoint.rstrip('/')}/delivery-name"
