@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tests.test_units import SALE_SCHEMA
-from tillroll.operators import dedupe
+from tillroll.operators import dedupe, sketches
 
 
 def line(store, customer, sale, product, day, processed=None, price=1.0):
@@ -21,3 +21,11 @@ def test_latest_versions_sort_no_rows_before_the_shuffle(spark, capsys):
     latest = dedupe.latest_versions(spark.createDataFrame(rows, SALE_SCHEMA))
     assert plan(latest, capsys).count("Sort [") == 1
     assert sorted(str(r.processing_date) for r in latest.collect()) == ["2024-01-03", "None"]
+
+
+def test_sketch_of_few_buyers(spark, capsys):
+    rows = [line("1", c, "s", "p", "2024-01-01") for c in ("a", "b", "b", "", None)] + [line("1", None, "s", None, None)]
+    found = sketches.approx_distinct_customers(spark.createDataFrame(rows, SALE_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {("1", "p", 3, 5), ("1", None, 0, 1)}
+    # Sketches of a fixed full size for each product don't fit into memory.
+    assert "approx_count_distinct" not in plan(found, capsys)

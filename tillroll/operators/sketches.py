@@ -7,6 +7,8 @@ a per-row hash decision (sampling), so no group is ever collected whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,16 @@ TWO_TO_53 = 2**53
 
 
 def approx_distinct_customers(latest: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers and exact lines per store and product."""
+    """Estimated distinct buyers and exact lines per store and product.
+
+    A sketch grows with its buyers up to a fixed size, so the many products
+    with few buyers take little memory."""
+    # The standard error of a sketch of 2^n counters is 1.04 / sqrt(2^n).
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_error))))
+    # As a number, since sketches leave out empty text.
+    buyer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return latest.groupBy("store_id", "product_id").agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("approx_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(buyer, size)), F.lit(0)).alias("approx_customers"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
