@@ -3,7 +3,9 @@
 import datetime as dt
 
 from tests.test_units import SALE_SCHEMA
-from tillroll.operators import dedupe, sketches
+from tillroll.operators import dedupe, models, sketches
+
+CUSTOMERS = "customer_id string, customer_type string, birth_date date"
 
 
 def line(store, customer, sale, product, day, processed=None, price=1.0):
@@ -29,3 +31,20 @@ def test_sketch_of_few_buyers(spark, capsys):
     assert {tuple(r) for r in found.collect()} == {("1", "p", 3, 5), ("1", None, 0, 1)}
     # Sketches of a fixed full size for each product don't fit into memory.
     assert "approx_count_distinct" not in plan(found, capsys)
+
+
+def churn_lines(spark):
+    rows = [line("1", f"c{i}", f"s{i}-{n}", f"p{n % 2}", f"2024-0{1 + n}-01") for i in range(30) for n in range(1 + i % 3)]
+    rows += [line("1", f"c{i}", "later", "p9", "2024-08-01") for i in range(0, 30, 2)] + [line("1", "new", "s", "p", "2024-09-01")]
+    return spark.createDataFrame(rows, SALE_SCHEMA), spark.createDataFrame([("c1", "PJ", None)], CUSTOMERS)
+
+
+def test_churn_features_read_the_sales_once(spark, capsys):
+    latest, customers = churn_lines(spark)
+    found = models.churn_features(latest, customers, "2024-07-01")
+    assert plan(found, capsys).count("Scan ExistingRDD") == 2
+    by_id = {r.customer_id: r for r in found.collect()}
+    assert len(by_id) == 30
+    c2 = by_id["c2"]
+    assert (c2.receipts, c2.lines, c2.products, c2.active_months, c2.spend, c2.label) == (3, 3, 2, 3, 6, 0)
+    assert (by_id["c1"].is_company, by_id["c1"].label, by_id["c1"].recency_days) == (1, 1, 151)

@@ -105,37 +105,37 @@ def churn_features(latest: DataFrame, customers: DataFrame, cut: _dt.date | str)
     of that year)."""
     cut_day = F.lit(cut).cast("date")
     end_day = F.make_date(F.year(cut_day), F.lit(12), F.lit(31))
-    known = latest.where(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
-    before = known.where(F.col("purchase_date") < cut_day)
-    after = (
-        known.where((F.col("purchase_date") >= cut_day) & (F.col("purchase_date") <= end_day))
-        .select("store_id", "customer_id")
-        .distinct()
-        .withColumn("came_back", F.lit(1))
-    )
-    recent = F.col("purchase_date") >= F.date_sub(cut_day, 90)
-    behaviour = before.groupBy("store_id", "customer_id").agg(
-        F.datediff(cut_day, F.max("purchase_date")).alias("recency_days"),
-        F.datediff(cut_day, F.min("purchase_date")).alias("tenure_days"),
-        F.count_distinct("sale_id").alias("receipts"),
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(line_value("net_price", "quantity_kg")), F.lit(0.0)).alias("spend"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct(F.when(recent, F.col("sale_id"))).alias("recent_receipts"),
-        F.count_distinct(F.trunc("purchase_date", "month")).alias("active_months"),
+    known = latest.where(F.col("customer_id").isNotNull() & (F.col("purchase_date") <= end_day)).select(
+        "store_id", "customer_id", "sale_id", "product_id", "purchase_date",
+        line_value("net_price", "quantity_kg").alias("value"),
     )
+    before, recent = F.col("purchase_date") < cut_day, F.col("purchase_date") >= F.date_sub(cut_day, 90)
+
+    def early(c: str | Column) -> Column:
+        return F.when(before, F.col(c) if isinstance(c, str) else c)
+
+    behaviour = known.groupBy("store_id", "customer_id").agg(
+        F.datediff(cut_day, F.max(early("purchase_date"))).alias("recency_days"),
+        F.datediff(cut_day, F.min(early("purchase_date"))).alias("tenure_days"),
+        F.count_distinct(early("sale_id")).alias("receipts"),
+        F.count_if(before).alias("lines"),
+        F.coalesce(F.sum(early("value")), F.lit(0.0)).alias("spend"),
+        F.count_distinct(early("product_id")).alias("products"),
+        F.count_distinct(F.when(before & recent, F.col("sale_id"))).alias("recent_receipts"),
+        F.count_distinct(early(F.trunc("purchase_date", "month"))).alias("active_months"),
+        F.count_if(~before).alias("later_lines"),
+    ).where(F.col("lines") > 0)
     register = customers.groupBy("customer_id").agg(
         F.max(F.when(F.upper(F.trim("customer_type")) == "PJ", 1).otherwise(0)).alias("is_company"),
         F.max(F.when(F.col("birth_date").isNotNull(), 1).otherwise(0)).alias("age_known"),
     )
     return (
         behaviour.join(register, "customer_id", "left")
-        .join(after, ["store_id", "customer_id"], "left")
         .select(
             "store_id",
             "customer_id",
             *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CHURN_FEATURES],
-            F.when(F.col("came_back").isNull(), 1).otherwise(0).alias("label"),
+            F.when(F.col("later_lines") == 0, 1).otherwise(0).alias("label"),
         )
     )
 
@@ -152,6 +152,7 @@ def churn_model(latest: DataFrame, customers: DataFrame, cut: _dt.date | str = "
     logged = feats
     for c in CHURN_FEATURES:
         logged = logged.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
+    logged = materialize(logged)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
