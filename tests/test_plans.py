@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.test_units import SALE_SCHEMA
 from tillroll.operators import dedupe, models, sketches
 
@@ -48,3 +50,9 @@ def test_churn_features_read_the_sales_once(spark, capsys):
     c2 = by_id["c2"]
     assert (c2.receipts, c2.lines, c2.products, c2.active_months, c2.spend, c2.label) == (3, 3, 2, 3, 6, 0)
     assert (by_id["c1"].is_company, by_id["c1"].label, by_id["c1"].recency_days) == (1, 1, 151)
+
+
+def test_churn_scores_need_no_model_object(spark, capsys):
+    scored = models.churn_model(*churn_lines(spark))
+    assert scored.where(F.col("churn_probability").between(0, 1)).count() == 30
+    assert "UDF" not in plan(scored, capsys)

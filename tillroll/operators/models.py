@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,12 +146,13 @@ def held_out(customer_id: Column) -> Column:
 
 def churn_model(latest: DataFrame, customers: DataFrame, cut: _dt.date | str = "2024-07-01") -> DataFrame:
     """Churn probability per (store, customer) from a logistic regression
-    trained on all customers except the held-out ones."""
+    trained on all customers except the held-out ones.
+
+    The result is computed from the fitted numbers alone, so its plan holds
+    no model object that would have to be sent to the executors."""
     feats = churn_features(latest, customers, cut)
-    logged = feats
-    for c in CHURN_FEATURES:
-        logged = logged.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
-    logged = materialize(logged)
+    logs = [F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in CHURN_FEATURES]
+    logged = materialize(feats.select("store_id", "customer_id", "label", *logs))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
@@ -160,11 +160,14 @@ def churn_model(latest: DataFrame, customers: DataFrame, cut: _dt.date | str = "
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     )
-    model = pipeline.fit(logged.where(~held_out(F.col("customer_id"))))
-    scored = model.transform(logged)
-    return scored.select(
+    _, scaler, regression = pipeline.fit(logged.where(~held_out(F.col("customer_id")))).stages
+    margin = F.lit(float(regression.intercept))
+    for name, mean, deviation, weight in zip(CHURN_FEATURES, scaler.mean, scaler.std, regression.coefficients):
+        if deviation > 0:
+            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / deviation))
+    return logged.select(
         "store_id",
         "customer_id",
         F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("churn_probability"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_probability"),
     )
