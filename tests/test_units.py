@@ -207,6 +207,21 @@ def test_capped_write_spreads_hot_store(spark, scratch):
     assert stats["002"].rows == 500 and stats["002"].files == 1
 
 
+def test_small_folders_hold_one_file_each(spark, scratch):
+    from pathlib import Path
+
+    from tillroll.sources import lake
+
+    keys, path = ["store_id", "day"], f"{scratch}/by_day"
+    old = spark.createDataFrame([(s, d, 1) for s in ("001", "002") for d in range(9)], "store_id string, day int, line int")
+    lake.overwrite_partitioned(old, path, keys, many_folders=True)
+    lake.overwrite_partitions(old.where("day < 3").withColumn("line", old["line"] + 1), path, keys)
+    files = [f for f in Path(path).rglob("*") if f.is_file() and "day=" in str(f)]
+    assert len(files) == 18 and all(f.suffix == ".parquet" for f in files)
+    found = {(r.store_id, r.day): r.line for r in lake.read_table(spark, path, old.schema).collect()}
+    assert found == {(s, d): 2 if d < 3 else 1 for s in ("001", "002") for d in range(9)}
+
+
 def test_single_refresh_step_reads_only_finished_tables(spark, small, scratch):
     import pytest
 
