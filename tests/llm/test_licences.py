@@ -51,6 +51,15 @@ def test_every_notice_has_a_term():
     assert [n for notices in NOTICES.values() for n in notices if not any(t in n.lower() for t in TERMS)] == []
 
 
+def test_notices_that_only_name_a_licence(spark):
+    # Invented prose; "Mit" is also an ordinary German word.
+    notices = {2: ("Available under the Apache 2.0", ["apache-2.0"]), 3: ("Mit.", []), 4: ("MIT!!", [])}
+    rows = [(i, f"The boat number {i} waits in the harbour. It is old.", None, None) for i in range(10, 60)]
+    rows += [(i, f"It rained all day.\n{notice}", None, None) for i, (notice, _) in notices.items()]
+    found = {r.doc_id: r.licences for r in scan_licences(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: [] for i in range(10, 60)} | {i: licences for i, (_, licences) in notices.items()}
+
+
 def test_very_long_text(spark):
     # Made-up prose with a notice at its end.
     rows = [(i, f"The boat number {i} waits in the harbour. It is old.", None, None) for i in range(30)]

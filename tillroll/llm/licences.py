@@ -10,6 +10,7 @@ predicted family shares enough words with it.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -38,8 +39,11 @@ SENTENCE = (
 #: Share of a paragraph's words that a notice of the family must have to
 #: confirm it, and any notice to make it a licence text of an unknown family.
 CONFIRMED, SIMILAR = 0.6, 0.4
-#: Every notice has one of these, in lower case.
+#: Usual notices have one of these, in lower case.
 TERMS = ("licens", "licenc", "copyright", "rights", "permission", "permitted", "public domain")
+#: Without a term, so many of a paragraph's pairs of neighbouring words must be in
+#: a notice too. A single word, as the German "mit", then never is one.
+PHRASED = 0.5
 #: ASCII characters that end a word, and a pattern of all others that do. Hyphens
 #: are part of a word only inside it.
 MARKS = string.punctuation.replace("-", "") + "".join(map(chr, [*range(1, 32), 127]))
@@ -111,9 +115,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.lower(plain), MARKS, " " * len(MARKS)), " "), "")
 
 
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.zip_with(F.slice(words, F.lit(1), F.size(following)), following, lambda a, b: F.concat(a, F.lit(" "), b))
+
+
 def word_grams(words: Column) -> Column:
     """All words and pairs of neighbours."""
-    return F.concat(words, F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
+    # The words are computed once, however often they occur here.
+    return F.transform(F.array(words), lambda own: F.concat(own, _pairs(own)))[0]
 
 
 def has_term(text: str) -> Column:
@@ -121,12 +131,8 @@ def has_term(text: str) -> Column:
     return reduce(or_, (F.contains(F.lower(text), F.lit(term)) for term in TERMS))
 
 
-def paragraphs(docs: DataFrame, with_term: bool = False) -> DataFrame:
-    """``doc_id`` and ``paragraph`` for every sentence of every line, or of those that can be notices."""
-    if with_term:
-        # Texts and lines first, since few of them have a term and only those are taken apart.
-        lines = docs.where(has_term("text")).select("doc_id", F.explode(F.split("text", "\n+")).alias("line"))
-        return paragraphs(lines.where(has_term("line")).withColumnRenamed("line", "text")).where(has_term("paragraph"))
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``paragraph`` for every sentence of every line."""
     lines = docs.select("doc_id", F.explode(F.split("text", "\n+")).alias("line"))
     return lines.select("doc_id", F.explode(F.split("line", SENTENCE)).alias("paragraph")).where(F.trim("paragraph") != "")
 
@@ -135,15 +141,25 @@ def _notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, paragraph string")
 
 
-def shared_words(words: Column, family: Column | None = None) -> Column:
-    """The largest share of ``words`` that a notice has, of one family or of all."""
-    notices = F.array(*(F.struct(F.lit(f).alias("family"), words_of(F.lit(t)).alias("words")) for f, texts in NOTICES.items() for t in texts))
+def _shared(found: Column, family: Column | None, parts: Callable[[Column], Column]) -> Column:
+    """The largest share of ``found`` that is among the ``parts`` of a notice's words."""
+    notices = F.array(*(F.struct(F.lit(f).alias("family"), parts(words_of(F.lit(t))).alias("parts")) for f, texts in NOTICES.items() for t in texts))
     own = notices if family is None else F.filter(notices, lambda n: n["family"] == family)
-    distinct = F.array_distinct(words)
-    shares = F.transform(own, lambda n: F.size(F.array_intersect(distinct, n["words"])) / F.greatest(F.size(distinct), F.lit(1)))
+    distinct = F.array_distinct(found)
+    shares = F.transform(own, lambda n: F.size(F.array_intersect(distinct, n["parts"])) / F.greatest(F.size(distinct), F.lit(1)))
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
+def shared_words(words: Column, family: Column | None = None) -> Column:
+    """The largest share of ``words`` that a notice has, of one family or of all."""
+    return _shared(words, family, lambda own: own)
+
+
+def shared_pairs(words: Column, family: Column) -> Column:
+    """The largest share of neighbours in ``words`` that are neighbours in a notice of the family."""
+    return _shared(_pairs(words), family, _pairs)
+
+
 def resembles_notice(words: Column) -> Column:
     """Shares many words with a notice, and speaks of a licence or of rights."""
     return F.exists(words, lambda w: w.rlike("^(licen[cs]|copyright|rights$)")) & (shared_words(words) >= SIMILAR)
@@ -200,8 +216,10 @@ def train(docs: DataFrame) -> LicenceModel:
 
 def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id``, ``paragraph`` and ``family`` of every licence notice."""
-    likely = model.scored(paragraphs(docs, with_term=True)).where(F.col("predicted") != NONE)
-    sure = (F.col("score") >= model.least_score) & (shared_words(F.col("words"), F.col("predicted")) >= CONFIRMED)
+    likely = model.scored(paragraphs(docs)).where(F.col("predicted") != NONE)
+    words, family = F.col("words"), F.col("predicted")
+    phrased = has_term("paragraph") | (shared_pairs(words, family) >= PHRASED)
+    sure = (F.col("score") >= model.least_score) & (shared_words(words, family) >= CONFIRMED) & phrased
     family = F.when(sure, F.col("predicted")).when(resembles_notice(F.col("words")), UNKNOWN)
     return likely.select("doc_id", "paragraph", family.alias("family")).where("family IS NOT NULL")
 
