@@ -3,7 +3,10 @@
 import hashlib
 import itertools
 import math
+import os
+import time
 
+from pyspark.sql import functions as F
 
 from tillroll.functions.columns import canonical_id, parse_iso_date, parse_list_text
 from tillroll.operators import baskets, hierarchy, nested, recommend, skew, sketches
@@ -222,6 +225,36 @@ def test_small_folders_hold_one_file_each(spark, scratch):
     assert found == {(s, d): 2 if d < 3 else 1 for s in ("001", "002") for d in range(9)}
 
 
+def test_small_folders_take_any_partition_value(spark, scratch, monkeypatch):
+    from tillroll.sources import lake
+
+    monkeypatch.setattr(lake, "GROUP_ROWS", 3)
+    keys, path = ["store_id", "day"], f"{scratch}/by_day"
+    stores = [None, "007", "a/b=c%", "é 1", "x:{y}"]
+    rows = [(s, d, i) for s in stores for d in (None, "2024-01-02") for i in range(8)]
+    df = spark.createDataFrame(rows, "store_id string, day string, line int").withColumn("day", F.col("day").cast("date"))
+    lake.overwrite_partitioned(df.withColumn("line", F.lit(-1)), path, keys, many_folders=True)
+    lake.overwrite_partitioned(df, path, keys, many_folders=True)
+    assert lake.is_complete(spark, path)
+    df.write.partitionBy(*keys).parquet(f"{scratch}/plain")
+    folders = [{os.path.relpath(d, p) for d, _, files in os.walk(p) if any(f.endswith(".parquet") for f in files)} for p in (path, f"{scratch}/plain")]
+    assert folders[0] == folders[1] and len(folders[0]) == 10
+    assert sorted(map(str, lake.read_table(spark, path, df.schema).select(*df.columns).collect())) == sorted(map(str, df.collect()))
+
+
+def test_small_folders_are_written_quickly(spark, scratch):
+    from tillroll.sources import lake
+
+    def written(many_folders):
+        begin = time.monotonic()
+        lake.overwrite_partitioned(days, f"{scratch}/{many_folders}", ["day"], many_folders=many_folders)
+        return time.monotonic() - begin
+
+    days = spark.range(2000).withColumnRenamed("id", "day").withColumn("line", F.lit(1))
+    written(True)
+    assert 2 * written(True) < written(False)
+
+
 def test_single_refresh_step_reads_only_finished_tables(spark, small, scratch):
     import pytest
 
