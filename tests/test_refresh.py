@@ -210,3 +210,19 @@ def test_first_line_of_each_file_is_its_header(spark, scratch):
             file.write(f"{first}\n001;1;PF;F;s{name};1;2.0;0;2.0;1;2024-05-01;2024-05-01\n\n{usual}\n")
     rows = landing.read_landing_csv(spark, scratch).collect()
     assert sorted(str(r.sale_id) for r in rows) == ["None", "None", "sa", "sale_id", "sale_id", "sb"]
+
+
+def test_partitions_are_emptied_without_a_write_each(spark, scratch, monkeypatch):
+    path, rows = f"{scratch}/sales", sales_of(spark, *FIRST)
+    lake.append_batch(rows, path, "1", refresh.SALES_PARTITIONS)
+    before = files_below(path)
+    places = [tuple(r) for r in rows.select(*refresh.SALES_PARTITIONS).distinct().collect()]
+
+    def fail(*_, **__):
+        raise AssertionError("a Spark write for one partition")
+
+    with monkeypatch.context() as watched:
+        watched.setattr(type(rows.write), "parquet", fail)
+        lake._empty_partitions(spark, f"{path}/batch=1", refresh.SALES_PARTITIONS, rows.drop(*refresh.SALES_PARTITIONS).schema, places)
+    assert files_below(path).keys() == before.keys()
+    assert lake.read_batches(spark, path, feeds.SALES_SCHEMA).count() == 0
